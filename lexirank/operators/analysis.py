@@ -35,11 +35,18 @@ def document_tokens(docs: DataFrame, stops: StopList | None, id_col: str = "file
 
 def term_counts(docs: DataFrame, stops: StopList | None, id_col: str = "file_name",
                 text_col: str = "body", options: IndexOptions = DEFAULT) -> DataFrame:
-    """(id, term, cnt): occurrences of each stemmed term in each document."""
+    """(id, term, cnt): occurrences of each stemmed term in each document.
+
+    The Python stem stage does not carry Spark's partitioning through, so its
+    output is re-partitioned by document id alone (not by id and term): the
+    result is then hash-partitioned by id and TF, lengths and forward vectors
+    downstream need no further exchange.
+    """
     lowered = (document_tokens(docs, stops, id_col, text_col, options)
                .groupBy(id_col, F.lower("token").alias("token"))
                .agg(F.count(F.lit(1)).alias("n")))
     return (lowered.select(id_col, stem(F.col("token")).alias("term"), "n")
+            .repartition(id_col)
             .groupBy(id_col, "term")
             .agg(F.sum("n").alias("cnt")))
 
