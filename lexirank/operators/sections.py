@@ -23,23 +23,27 @@ OPEN_TAGS = ("<TITLE>", "<TEXT>")
 CLOSE_TAGS = ("</TITLE>", "</TEXT>")
 
 
-def body_lines(docs: DataFrame, id_col: str = "file_name", text_col: str = "body") -> DataFrame:
+def _ids(id_col) -> list[str]:
+    return [id_col] if isinstance(id_col, str) else list(id_col)
+
+
+def body_lines(docs: DataFrame, id_col="file_name", text_col: str = "body") -> DataFrame:
     """(id, line_no, line): every line of every body, split at line feeds.
 
     A null body counts as empty. line_no is 1-based; lines keep a trailing
-    carriage return.
+    carriage return. ``id_col`` is a column name or a list of them.
     """
     lines = F.split(F.coalesce(F.col(text_col), F.lit("")), "\n", -1)
-    return (docs.select(id_col, F.posexplode(lines).alias("pos", "line"))
-            .select(id_col, (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
+    return (docs.select(*_ids(id_col), F.posexplode(lines).alias("pos", "line"))
+            .select(*_ids(id_col), (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
 
 
-def classify_lines(lines: DataFrame, id_col: str = "file_name") -> DataFrame:
+def classify_lines(lines: DataFrame, id_col="file_name") -> DataFrame:
     """Adds ``tag`` (1 opening, -1 closing, null otherwise) and ``kept``."""
     head = first_token(F.col("line"))
     tag = (F.when(head.isin(*OPEN_TAGS), F.lit(1))
            .when(head.isin(*CLOSE_TAGS), F.lit(-1)))
-    before = (Window.partitionBy(id_col).orderBy("line_no")
+    before = (Window.partitionBy(*_ids(id_col)).orderBy("line_no")
               .rowsBetween(Window.unboundedPreceding, -1))
     last_tag = F.last("tag", ignorenulls=True).over(before)
     return (lines.withColumn("tag", tag)
@@ -47,21 +51,19 @@ def classify_lines(lines: DataFrame, id_col: str = "file_name") -> DataFrame:
                         & (F.coalesce(F.col("tag"), F.lit(0)) != -1)))
 
 
-def extract_sections(docs: DataFrame, id_col: str = "file_name",
-                     text_col: str = "body") -> DataFrame:
+def extract_sections(docs: DataFrame, id_col="file_name", text_col: str = "body") -> DataFrame:
     """(id, line_no, line) for the lines inside a TITLE or TEXT section."""
     return (classify_lines(body_lines(docs, id_col, text_col), id_col)
             .filter("kept")
-            .select(id_col, "line_no", "line"))
+            .select(*_ids(id_col), "line_no", "line"))
 
 
-def section_problems(docs: DataFrame, id_col: str = "file_name",
-                     text_col: str = "body") -> DataFrame:
+def section_problems(docs: DataFrame, id_col="file_name", text_col: str = "body") -> DataFrame:
     """Per document: whether any line is kept and whether the last line is still inside."""
     classified = classify_lines(body_lines(docs, id_col, text_col), id_col)
     state_after = F.when(F.col("tag").isNotNull(), F.col("tag")).otherwise(
         F.when(F.col("kept"), F.lit(1)).otherwise(F.lit(-1)))
     return (classified
-            .groupBy(id_col)
+            .groupBy(*_ids(id_col))
             .agg(F.max(F.col("kept").cast("int")).alias("any_kept"),
                  F.max_by(state_after, "line_no").alias("final_state")))

@@ -11,16 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexirank.operators import indexes, search, weighting
+from lexirank.operators import indexes, quality, search, weighting
 from lexirank.operators.analysis import document_tokens, term_counts as count_terms, term_occurrences
 from lexirank.operators.sections import extract_sections as section_lines
 from lexirank.operators.stemming import stem_text_rewrite as rewrite_stemmed, stem_vocabulary as vocabulary
 from lexirank.operators.stopwords import StopList, load_stop_list as stop_table
 from lexirank.operators.tokens import token_occurrences, tokenize
-from lexirank.operators.versions import current_files, superseded_deliveries as superseded
+from lexirank.operators.versions import current_files, landed_by, superseded_deliveries as superseded
 from lexirank.options import DEFAULT, NATURAL_LOG, IndexOptions
+from lexirank.plans import storage
 from lexirank.plans.index import WeightedIndex, build_index, materialize
-from lexirank.sources import tables
+from lexirank.session import scratch_path
+from lexirank.sources import sinks, tables
 
 DEFAULT_QUERY = "flutter onset of swept vanes at transonic speed"
 DEFAULT_SHARED_QUERY = "reon anhe antion"
@@ -276,16 +278,11 @@ def search_benchmark_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- corpus reports
 
-def _blank(col: str):
-    """Null, empty or only white space."""
-    return F.col(col).isNull() | F.col(col).rlike("^\\s*$")
-
-
 def termless_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     corpus = current_corpus(spark, tables_dir)
     counts = count_terms(corpus, stop_list(spark, tables_dir))
     return (corpus.join(counts.select("file_name").distinct(), "file_name", "left_anti")
-            .select("file_name", "collection", _blank("body").alias("body_missing")))
+            .select("file_name", "collection", quality.blank("body").alias("body_missing")))
 
 
 def corpus_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -302,3 +299,58 @@ def corpus_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
            n_files - totals.files_with_terms)
     return spark.createDataFrame([row], "deliveries bigint, n_files bigint, n_terms bigint, "
                                         "n_postings bigint, n_occurrences bigint, termless_files bigint")
+
+
+# ---------------------------------------------------------------- exports and storage
+
+def export_doc_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """'file<TAB>length' lines in file-name order, also written as text files."""
+    keyed = sinks.doc_length_lines(file_index(spark, tables_dir).lengths)
+    sinks.write_lines(keyed, scratch_path(spark, "doc-lengths-export"))
+    return keyed.orderBy("key").select("line")
+
+
+def export_inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """'term<TAB>[(file, weight), ...]' lines in term order, also written as text files."""
+    keyed = sinks.index_lines(indexes.inverted_index(file_index(spark, tables_dir).postings))
+    sinks.write_lines(keyed, scratch_path(spark, "inverted-index-export"))
+    return keyed.orderBy("key").select("line")
+
+
+def publish_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores the index as bucketed tables with N, stop list and options; returns the reopened IDF table."""
+    stored = storage.publish_index(file_index(spark, tables_dir), scratch_path(spark, "published-index"))
+    return stored.idf
+
+
+def resume_index_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weighted index built in stages that a restarted build picks up."""
+    corpus = current_corpus(spark, tables_dir)
+    return storage.resumable_build(corpus, stop_list(spark, tables_dir), scratch_path(spark, "staged-build"),
+                                   DEFAULT)
+
+
+DEFAULT_CUTOFF = "2026-04-01 00:00:00"
+
+
+def incremental_index_merge(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Index of deliveries before the cutoff, with later deliveries merged in."""
+    index = storage.incremental_index(tables.read_doc_files(spark, tables_dir), cutoff,
+                                      stop_list(spark, tables_dir), DEFAULT,
+                                      scratch_path(spark, "incremental-index"))
+    return index.postings_columns()
+
+
+def index_as_of_landing_time(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_CUTOFF) -> DataFrame:
+    """The weighted index of what had landed at ``as_of``."""
+    landed = landed_by(tables.read_doc_files(spark, tables_dir), as_of)
+    corpus = materialize(current_files(landed))
+    return build_index(corpus, stop_list(spark, tables_dir)).postings_columns()
+
+
+def validate_doc_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flagged deliveries, also written as a quarantine table."""
+    flagged = quality.delivery_problems(tables.read_doc_files(spark, tables_dir))
+    target = scratch_path(spark, "quarantine")
+    flagged.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
