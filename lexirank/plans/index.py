@@ -17,13 +17,7 @@ from lexirank.operators import weighting
 from lexirank.operators.analysis import term_counts
 from lexirank.operators.stopwords import StopList
 from lexirank.options import DEFAULT, IndexOptions
-from lexirank.session import ensure_storage
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and continue from the written copy."""
-    ensure_storage(df.sparkSession)
-    return df.checkpoint(eager=True)
+from lexirank.session import materialize
 
 
 @dataclass

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexirank.operators import indexes, quality, search, weighting
+from lexirank.operators import approx, indexes, quality, search, similarity, weighting
 from lexirank.operators.analysis import document_tokens, term_counts as count_terms, term_occurrences
 from lexirank.operators.sections import extract_sections as section_lines
 from lexirank.operators.stemming import stem_text_rewrite as rewrite_stemmed, stem_vocabulary as vocabulary
@@ -354,3 +354,37 @@ def validate_doc_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = scratch_path(spark, "quarantine")
     flagged.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+# ---------------------------------------------------------------- approximate statistics
+
+PRUNED_POSTINGS_PER_TERM = 100
+
+
+def approx_doc_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    counts = count_terms(current_corpus(spark, tables_dir), stop_list(spark, tables_dir))
+    return approx.approx_doc_frequency(counts)
+
+
+def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    counts = count_terms(current_corpus(spark, tables_dir), stop_list(spark, tables_dir))
+    return approx.approx_vocabulary_size(counts)
+
+
+def approx_doc_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_length_quantiles(file_index(spark, tables_dir).lengths)
+
+
+def approx_top_k_search(spark: SparkSession, tables_dir: str,
+                        per_term: int = PRUNED_POSTINGS_PER_TERM) -> DataFrame:
+    """The search log answered from each term's highest-weight postings only."""
+    index = file_index(spark, tables_dir)
+    pruned = approx.champion_postings(index.postings, per_term)
+    return search.search(_requests(spark, tables_dir), index.stops, index.idf, pruned, index.lengths, TOP_K)
+
+
+# ---------------------------------------------------------------- similar files
+
+def similar_files_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    index = file_index(spark, tables_dir)
+    return similarity.similar_documents(index.postings, index.lengths, TOP_K)

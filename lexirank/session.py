@@ -59,3 +59,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the shared storage folder."""
     root = ensure_storage(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Writes ``df`` to the checkpoint folder and continues from the written copy.
+
+    Cuts lineage (a lost executor recomputes from here, not from the raw
+    input), lets several consumers share one computation, and keeps the
+    physical partitioning of ``df``.
+    """
+    ensure_storage(df.sparkSession)
+    return df.checkpoint(eager=True)

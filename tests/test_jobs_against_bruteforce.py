@@ -126,3 +126,23 @@ def test_corpus_summary(spark, world):
     assert row.n_terms == len(index.df)
     assert row.n_postings == sum(len(c) for c in index.counts.values())
     assert row.termless_files == len(files) - len(index.counts)
+
+
+def test_similar_files(spark, world):
+    from lexirank.operators.similarity import similar_documents
+    folder, _, _, index = world
+    built = jobs.file_index(spark, folder)
+    want = []
+    for d, ws in index.weights.items():
+        sims = {}
+        for e, we in index.weights.items():
+            shared = ws.keys() & we.keys()
+            if e == d or not shared:
+                continue
+            denom = index.lengths[d] * index.lengths[e]
+            sims[e] = sum(ws[t] * we[t] for t in shared) / denom if denom > 0 else 0.0
+        want += [(d, r, e, round(s, 9)) for r, e, s in bf.top_k(sims)]
+    for block in (7, 512):
+        got = similar_documents(built.postings, built.lengths, 10, block_documents=block)
+        assert sorted((r.file_name, r.rank, r.similar_file, round(r.similarity, 9)) for r in got.collect()) \
+            == sorted(want)
