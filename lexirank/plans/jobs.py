@@ -19,7 +19,7 @@ from lexirank.operators.stopwords import StopList, load_stop_list as stop_table
 from lexirank.operators.tokens import token_occurrences, tokenize
 from lexirank.operators.versions import current_files, landed_by, superseded_deliveries as superseded
 from lexirank.options import DEFAULT, NATURAL_LOG, IndexOptions
-from lexirank.plans import storage
+from lexirank.plans import asof, storage
 from lexirank.plans.index import WeightedIndex, build_index, materialize
 from lexirank.session import scratch_path
 from lexirank.sources import sinks, tables
@@ -388,3 +388,9 @@ def approx_top_k_search(spark: SparkSession, tables_dir: str,
 def similar_files_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     index = file_index(spark, tables_dir)
     return similarity.similar_documents(index.postings, index.lengths, TOP_K)
+
+
+def search_as_of_asked_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each logged search answered against the corpus as it stood when it was asked."""
+    return asof.search_as_of(tables.read_doc_files(spark, tables_dir), _requests(spark, tables_dir),
+                             stop_list(spark, tables_dir), TOP_K)

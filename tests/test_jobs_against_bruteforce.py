@@ -146,3 +146,19 @@ def test_similar_files(spark, world):
         got = similar_documents(built.postings, built.lengths, 10, block_documents=block)
         assert sorted((r.file_name, r.rank, r.similar_file, round(r.similarity, 9)) for r in got.collect()) \
             == sorted(want)
+
+
+def test_search_as_of_asked_time(spark, world):
+    folder, _, stops, _ = world
+    deliveries = _read(folder, "doc_files")
+    requests = _read(folder, "search_requests").drop_duplicates("query_id")
+    want = []
+    for qid, asked, text in zip(requests["query_id"], requests["asked_at"], requests["text"]):
+        landed = deliveries[deliveries["landed_at"] <= asked]
+        if landed.empty:
+            continue
+        files = bf.current_files(landed)
+        index = bf.Index({k: v["body"] for k, v in files.items()}, stops)
+        want += [(qid, r, d, round(s, 9)) for r, d, s in bf.top_k(bf.scores(index, bf.query_counts(text, stops)))]
+    got = jobs.search_as_of_asked_time(spark, folder).collect()
+    assert sorted((r.query_id, r.rank, r.file_name, round(r.score, 9)) for r in got) == sorted(want)
