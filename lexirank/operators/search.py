@@ -21,6 +21,7 @@ from lexirank.functions.text import stem
 from lexirank.operators.stopwords import StopList
 from lexirank.operators.tokens import token_array
 from lexirank.options import DEFAULT, IndexOptions
+from lexirank.session import materialize
 
 SCORE_DECIMALS = 9
 
@@ -133,7 +134,8 @@ def top_k_by_signature(sig_weights: DataFrame, postings: DataFrame, lengths: Dat
     hits, the rest are the candidates with the smallest ids, all scoring 0 at 9
     decimals. Those come exactly from each term's 2k smallest ids: with fewer
     than k positive hits, the j-th smallest remaining candidate (j <= k) is
-    preceded in its own posting list by fewer than 2k ids.
+    preceded in its own posting list by fewer than 2k ids. Only signatures
+    short of k positive hits take part in that fill.
     """
     sw = sig_weights.select("sig", "term", "qweight", "qnorm")
     live = postings.filter(F.col("weight") != 0).select("term", id_col, "weight")
@@ -141,11 +143,14 @@ def top_k_by_signature(sig_weights: DataFrame, postings: DataFrame, lengths: Dat
             .groupBy("sig", id_col)
             .agg(F.sum(F.col("qweight") * F.col("weight")).alias("dot"),
                  F.first("qnorm").alias("qnorm")))
-    scored = (dots.join(lengths, id_col)
-              .select("sig", id_col, _safe_score(F.col("dot"), F.col("qnorm"), F.col("length")).alias("score")))
+    scored = materialize(dots.join(lengths, id_col)
+                         .select("sig", id_col,
+                                 _safe_score(F.col("dot"), F.col("qnorm"), F.col("length")).alias("score")))
     positive = scored.filter(F.round("score", SCORE_DECIMALS) > 0)
+    full = positive.groupBy("sig").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= k).select("sig")
+    short_terms = sw.select("sig", "term").join(full, "sig", "left_anti")
     heads = posting_heads(postings, 2 * k, id_col)
-    fill = (sw.select("sig", "term").join(heads, "term")
+    fill = (short_terms.join(heads, "term")
             .select("sig", id_col).distinct()
             .join(positive.select("sig", id_col), ["sig", id_col], "left_anti")
             .join(scored, ["sig", id_col], "left")
@@ -156,9 +161,13 @@ def top_k_by_signature(sig_weights: DataFrame, postings: DataFrame, lengths: Dat
 def search(queries: DataFrame, stops: StopList | None, idf: DataFrame, postings: DataFrame,
            lengths: DataFrame, k: int = 10, options: IndexOptions = DEFAULT,
            id_col: str = "file_name", qid: str = "query_id", text_col: str = "text") -> DataFrame:
-    """(qid, rank, id, score): the best k documents for every query of the table."""
-    qterms = query_terms(queries, stops, options, qid, text_col)
-    sigs = query_signatures(qterms, qid)
-    sig_weights = query_weights(signature_terms(qterms, sigs, qid), idf, options, "sig")
+    """(qid, rank, id, score): the best k documents for every query of the table.
+
+    Query analysis, signatures and query weights are small (one row per query
+    term) and are materialized once, so the Python stem stage runs once.
+    """
+    qterms = materialize(query_terms(queries, stops, options, qid, text_col))
+    sigs = materialize(query_signatures(qterms, qid))
+    sig_weights = materialize(query_weights(signature_terms(qterms, sigs, qid), idf, options, "sig"))
     hits = top_k_by_signature(sig_weights, postings, lengths, k, id_col)
     return sigs.join(hits, "sig").select(qid, "rank", id_col, "score")
