@@ -250,7 +250,7 @@ def search_one_query(spark: SparkSession, tables_dir: str, text: str = DEFAULT_Q
     index = file_index(spark, tables_dir)
     one = spark.createDataFrame([(0, text)], "query_id bigint, text string")
     hits = search.search(one, index.stops, index.idf, index.postings, index.lengths, TOP_K)
-    return hits.select("rank", "file_name", "score")
+    return hits.select("rank", "file_name", "score").orderBy("rank")
 
 
 # ---------------------------------------------------------------- shared documents
@@ -265,7 +265,7 @@ def search_shared_documents(spark: SparkSession, tables_dir: str,
     one = spark.createDataFrame([(0, text)], "query_id bigint, text string")
     hits = search.search(one, index.stops, index.idf, index.postings, index.lengths, TOP_K,
                          id_col="doc_id")
-    return hits.select("rank", "doc_id", "score")
+    return hits.select("rank", "doc_id", "score").orderBy("rank")
 
 
 def search_benchmark_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
