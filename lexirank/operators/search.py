@@ -21,7 +21,10 @@ from lexirank.functions.text import stem
 from lexirank.operators.stopwords import StopList
 from lexirank.operators.tokens import token_array
 from lexirank.options import DEFAULT, IndexOptions
-from lexirank.session import materialize
+from lexirank.session import broadcast_if_small, materialize
+
+# Query-side tables up to this many rows are broadcast to the postings.
+MAX_BROADCAST_QUERY_ROWS = 2_000_000
 
 SCORE_DECIMALS = 9
 
@@ -139,7 +142,8 @@ def top_k_by_signature(sig_weights: DataFrame, postings: DataFrame, lengths: Dat
     """
     sw = sig_weights.select("sig", "term", "qweight", "qnorm")
     live = postings.filter(F.col("weight") != 0).select("term", id_col, "weight")
-    dots = (sw.filter(F.col("qweight") != 0).join(live, "term")
+    weighted = broadcast_if_small(sw.filter(F.col("qweight") != 0), MAX_BROADCAST_QUERY_ROWS)
+    dots = (weighted.join(live, "term")
             .groupBy("sig", id_col)
             .agg(F.sum(F.col("qweight") * F.col("weight")).alias("dot"),
                  F.first("qnorm").alias("qnorm")))

@@ -1,10 +1,10 @@
 """Building the weighted index from a corpus.
 
-Stages are materialized with ``checkpoint()`` into the session's checkpoint
-folder: that cuts lineage (a lost executor recomputes from the last stage,
-not from the raw files) and lets several consumers share one computation.
-``checkpoint`` keeps the physical partitioning, so data partitioned by
-document id stays so and per-document steps need no shuffle.
+Stages are written below the session's checkpoint folder: that cuts lineage
+(a lost executor recomputes from the last stage, not from the raw files) and
+lets several consumers share one computation. Per-document stages (term
+counts, postings) are written as tables bucketed by document id, so TF,
+lengths and forward vectors read them without an exchange.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from lexirank.operators import weighting
 from lexirank.operators.analysis import term_counts
 from lexirank.operators.stopwords import StopList
 from lexirank.options import DEFAULT, IndexOptions
-from lexirank.session import materialize
+from lexirank.session import materialize, materialize_by
 
 
 @dataclass
@@ -47,7 +47,7 @@ def weigh_counts(counts: DataFrame, n_docs: int, stops: StopList, options: Index
     idf = materialize(weighting.idf_table(weighting.doc_frequency(counts), n_docs, options))
     n_terms = idf.count()
     tf = weighting.tf_max_norm(counts, id_col)
-    postings = materialize(weighting.tfidf(tf, idf, n_terms))
+    postings = materialize_by(weighting.tfidf(tf, idf, n_terms), id_col)
     return WeightedIndex(id_col, n_docs, counts, idf, n_terms, postings, stops, options)
 
 
@@ -57,5 +57,5 @@ def build_index(docs: DataFrame, stops: StopList, options: IndexOptions = DEFAUL
     """Index ``docs`` (one row per document). N defaults to the number of rows."""
     if n_docs is None:
         n_docs = docs.count()
-    counts = materialize(term_counts(docs, stops, id_col, text_col, options))
+    counts = materialize_by(term_counts(docs, stops, id_col, text_col, options), id_col)
     return weigh_counts(counts, n_docs, stops, options, id_col)

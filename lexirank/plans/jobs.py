@@ -21,7 +21,7 @@ from lexirank.operators.versions import current_files, landed_by, superseded_del
 from lexirank.options import DEFAULT, NATURAL_LOG, IndexOptions
 from lexirank.plans import asof, storage
 from lexirank.plans.index import WeightedIndex, build_index, materialize
-from lexirank.session import scratch_path
+from lexirank.session import materialize_by, scratch_path
 from lexirank.sources import sinks, tables
 
 DEFAULT_QUERY = "flutter onset of swept vanes at transonic speed"
@@ -32,8 +32,8 @@ TOP_K = 10
 # ---------------------------------------------------------------- inputs
 
 def current_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current files, materialized and hash-partitioned by file_name."""
-    return materialize(current_files(tables.read_doc_files(spark, tables_dir)))
+    """The current files, stored as a table bucketed by file_name."""
+    return materialize_by(current_files(tables.read_doc_files(spark, tables_dir)), "file_name")
 
 
 def stop_list(spark: SparkSession, tables_dir: str, trim: bool = False) -> StopList:
@@ -46,7 +46,7 @@ def file_index(spark: SparkSession, tables_dir: str, options: IndexOptions = DEF
 
 
 def shared_index(spark: SparkSession, tables_dir: str, options: IndexOptions = DEFAULT) -> WeightedIndex:
-    docs = materialize(tables.read_documents(spark, tables_dir).repartition("doc_id"))
+    docs = materialize_by(tables.read_documents(spark, tables_dir), "doc_id")
     return build_index(docs, stop_list(spark, tables_dir, options.trim_stops),
                        options.with_(tagged=False), id_col="doc_id", text_col="text")
 
@@ -344,7 +344,7 @@ def incremental_index_merge(spark: SparkSession, tables_dir: str, cutoff: str =
 def index_as_of_landing_time(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_CUTOFF) -> DataFrame:
     """The weighted index of what had landed at ``as_of``."""
     landed = landed_by(tables.read_doc_files(spark, tables_dir), as_of)
-    corpus = materialize(current_files(landed))
+    corpus = materialize_by(current_files(landed), "file_name")
     return build_index(corpus, stop_list(spark, tables_dir)).postings_columns()
 
 

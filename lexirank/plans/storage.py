@@ -29,6 +29,7 @@ from lexirank.operators.stopwords import StopList
 from lexirank.operators.versions import current_files
 from lexirank.options import IndexOptions
 from lexirank.plans.index import WeightedIndex, materialize, weigh_counts
+from lexirank.session import materialize_by
 from lexirank.sources.sinks import is_complete, read_text_value, store_bucketed, write_text_value
 
 DEFAULT_BUCKETS = 8
@@ -174,5 +175,5 @@ def incremental_index(deliveries: DataFrame, cutoff, stops: StopList, options: I
     versions.write.mode("overwrite").parquet(f"{path}/merged/versions")
     counts.repartition("file_name").write.mode("overwrite").parquet(f"{path}/merged/counts")
     n_docs = spark.read.parquet(f"{path}/merged/versions").count()
-    merged = materialize(spark.read.parquet(f"{path}/merged/counts").repartition("file_name"))
+    merged = materialize_by(spark.read.parquet(f"{path}/merged/counts"), "file_name")
     return weigh_counts(merged, n_docs, stops, options, "file_name")

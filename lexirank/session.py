@@ -70,3 +70,30 @@ def materialize(df):
     """
     ensure_storage(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def materialize_by(df, key, buckets: int | None = None):
+    """Writes ``df`` as a table bucketed by ``key`` below the checkpoint folder and reads it back.
+
+    Unlike ``checkpoint()`` under adaptive execution, a bucketed table keeps
+    its partitioning across stages: later aggregations, windows and joins on
+    ``key`` (with the same bucket count) run without an exchange. Data already
+    hash-partitioned by ``key`` is written without another shuffle.
+    """
+    spark = df.sparkSession
+    keys = [key] if isinstance(key, str) else list(key)
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = scratch_path(spark, "stage")
+    name = f"lexirank_stage_{uuid.uuid4().hex}"
+    df.repartition(n, *keys).write.bucketBy(n, *keys).option("path", path).saveAsTable(name)
+    return spark.table(name)
+
+
+def broadcast_if_small(df, max_rows: int):
+    """``df`` with a broadcast hint when it holds at most ``max_rows`` rows.
+
+    Meant for materialized inputs, where counting is cheap; a larger input is
+    left to a shuffle join.
+    """
+    from pyspark.sql import functions as F
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
