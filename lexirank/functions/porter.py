@@ -176,3 +176,120 @@ def stem_word(word: str) -> str:
     w = _replace_step(w, STEP3_RULES)
     w = _step4(w)
     return _step5(w)
+
+
+# ---------------------------------------------------------------- the same rules as SQL
+#
+# A DuckDB statement fragment, used as an independent statement of the stem
+# rules in tests: a chain of common table expressions that reads a relation
+# ``vocab(token)`` of lowercased words and defines ``stems(token, term)``.
+# Consonant and vowel runs are matched with C = [^aeiou][^aeiouy]* and
+# V = [aeiouy][aeiou]* after a leading y is written as Y (a consonant), so
+# m > 0 is ^(C)?VC and m > 1 is ^(C)?VCVC.
+
+_C = "[^aeiou][^aeiouy]*"
+_V = "[aeiouy][aeiou]*"
+_M_GT0 = f"^({_C})?{_V}{_C}"
+_M_GT1 = f"^({_C})?{_V}{_C}{_V}{_C}"
+_ENDS_CONSONANT = f"^({_C})?({_V}{_C})*$"
+_CVC = f"^({_C})?({_V}{_C})*[aeiouy][^aeiouwxy]$"
+_HAS_VOWEL = "[aeiou]|[^aeiou]y"
+
+
+def _sql_suffix_case(rules) -> tuple[str, str]:
+    match = " ".join(f"WHEN ends_with(w, '{s}') THEN '{s}'" for s, _ in rules)
+    repl = " ".join(f"WHEN '{s}' THEN '{r}'" for s, r in rules)
+    return f"CASE {match} END", f"CASE suf {repl} END"
+
+
+def _stem(width: str) -> str:
+    return f"left(w, length(w) - {width})"
+
+
+_S2_MATCH, _S2_REPL = _sql_suffix_case(STEP2_RULES)
+_S3_MATCH, _S3_REPL = _sql_suffix_case(STEP3_RULES)
+_S4_MATCH = "CASE " + " ".join(
+    f"WHEN ends_with(w, '{s}') THEN "
+    + ("CASE WHEN regexp_matches(left(w, length(w) - 3), '[st]$') THEN 'ion' ELSE '' END" if s == "ion" else f"'{s}'")
+    for s in STEP4_SUFFIXES) + " END"
+
+PORTER_SQL_CTES = f"""
+p0 AS (
+  SELECT token, length(token) <= 2 AS short,
+         CASE WHEN starts_with(token, 'y') THEN 'Y' || substr(token, 2) ELSE token END AS w
+  FROM vocab),
+p1a AS (
+  SELECT token, short, CASE
+    WHEN short THEN w
+    WHEN ends_with(w, 'sses') THEN {_stem('2')}
+    WHEN ends_with(w, 'ies') THEN {_stem('3')} || 'i'
+    WHEN ends_with(w, 'ss') THEN w
+    WHEN ends_with(w, 's') THEN {_stem('1')}
+    ELSE w END AS w
+  FROM p0),
+p1b0 AS (
+  SELECT token, short, w,
+    CASE WHEN NOT short AND ends_with(w, 'eed') AND regexp_matches({_stem('3')}, '{_M_GT0}')
+         THEN {_stem('1')} END AS eed,
+    CASE WHEN short OR ends_with(w, 'eed') THEN NULL
+         WHEN ends_with(w, 'ed') AND regexp_matches({_stem('2')}, '{_HAS_VOWEL}') THEN {_stem('2')}
+         WHEN ends_with(w, 'ing') AND regexp_matches({_stem('3')}, '{_HAS_VOWEL}') THEN {_stem('3')}
+    END AS s
+  FROM p1a),
+p1b AS (
+  SELECT token, short, CASE
+    WHEN eed IS NOT NULL THEN eed
+    WHEN s IS NULL THEN w
+    WHEN ends_with(s, 'at') OR ends_with(s, 'bl') OR ends_with(s, 'iz') THEN s || 'e'
+    WHEN length(s) >= 2 AND right(s, 1) = substr(s, length(s) - 1, 1)
+         AND regexp_full_match(s, '{_ENDS_CONSONANT}')
+      THEN CASE WHEN right(s, 1) IN ('l', 's', 'z') THEN s ELSE left(s, length(s) - 1) END
+    WHEN regexp_matches(s, '{_M_GT0}') AND NOT regexp_matches(s, '{_M_GT1}')
+         AND length(s) >= 3 AND regexp_full_match(s, '{_CVC}') THEN s || 'e'
+    ELSE s END AS w
+  FROM p1b0),
+p1c AS (
+  SELECT token, short, CASE
+    WHEN NOT short AND ends_with(w, 'y') AND regexp_matches({_stem('1')}, '{_HAS_VOWEL}')
+      THEN {_stem('1')} || 'i'
+    ELSE w END AS w
+  FROM p1b),
+p2s AS (SELECT token, short, w, CASE WHEN short THEN NULL ELSE {_S2_MATCH} END AS suf FROM p1c),
+p2 AS (
+  SELECT token, short, CASE
+    WHEN suf IS NOT NULL AND regexp_matches(left(w, length(w) - length(suf)), '{_M_GT0}')
+      THEN left(w, length(w) - length(suf)) || {_S2_REPL}
+    ELSE w END AS w
+  FROM p2s),
+p3s AS (SELECT token, short, w, CASE WHEN short THEN NULL ELSE {_S3_MATCH} END AS suf FROM p2),
+p3 AS (
+  SELECT token, short, CASE
+    WHEN suf IS NOT NULL AND regexp_matches(left(w, length(w) - length(suf)), '{_M_GT0}')
+      THEN left(w, length(w) - length(suf)) || {_S3_REPL}
+    ELSE w END AS w
+  FROM p3s),
+p4s AS (SELECT token, short, w, CASE WHEN short THEN NULL ELSE {_S4_MATCH} END AS suf FROM p3),
+p4 AS (
+  SELECT token, short, CASE
+    WHEN suf IS NOT NULL AND suf <> '' AND regexp_matches(left(w, length(w) - length(suf)), '{_M_GT1}')
+      THEN left(w, length(w) - length(suf))
+    ELSE w END AS w
+  FROM p4s),
+p5a AS (
+  SELECT token, short, CASE
+    WHEN NOT short AND ends_with(w, 'e') AND (
+           regexp_matches({_stem('1')}, '{_M_GT1}')
+        OR (regexp_matches({_stem('1')}, '{_M_GT0}')
+            AND NOT (length(w) - 1 >= 3 AND regexp_full_match({_stem('1')}, '{_CVC}'))))
+      THEN {_stem('1')}
+    ELSE w END AS w
+  FROM p4),
+p5b AS (
+  SELECT token, CASE
+    WHEN NOT short AND ends_with(w, 'll') AND regexp_matches(w, '{_M_GT1}') THEN {_stem('1')}
+    ELSE w END AS w
+  FROM p5a),
+stems AS (
+  SELECT token, CASE WHEN starts_with(w, 'Y') THEN 'y' || substr(w, 2) ELSE w END AS term
+  FROM p5b)
+"""
