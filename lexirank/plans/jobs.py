@@ -8,7 +8,7 @@ tables write below the session's checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexirank.operators import approx, indexes, quality, search, similarity, weighting
@@ -394,3 +394,47 @@ def search_as_of_asked_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each logged search answered against the corpus as it stood when it was asked."""
     return asof.search_as_of(tables.read_doc_files(spark, tables_dir), _requests(spark, tables_dir),
                              stop_list(spark, tables_dir), TOP_K)
+
+
+# ---------------------------------------------------------------- reports of this library
+
+def explain_benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every benchmark hit, the item's terms that the document holds and their weights."""
+    options = DEFAULT.with_(query_tf="exact")
+    index = shared_index(spark, tables_dir)
+    items = tables.read_benchmark(spark, tables_dir)
+    hits = search.search(items, index.stops, index.idf, index.postings, index.lengths, TOP_K,
+                         options, id_col="doc_id", qid="item_id")
+    qterms = search.query_terms(items, index.stops, options, qid="item_id")
+    return (hits.join(qterms.select("item_id", "term"), "item_id")
+            .join(index.postings.select("doc_id", "term", "weight"), ["doc_id", "term"])
+            .select("item_id", "rank", "doc_id", "term", "weight"))
+
+
+def collection_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per collection: current files, files without terms, postings, occurrences, and its heaviest term.
+
+    The heaviest term has the largest summed TF-IDF weight over the
+    collection's files (ties to the smaller term).
+    """
+    corpus = current_corpus(spark, tables_dir)
+    index = build_index(corpus, stop_list(spark, tables_dir))
+    files = corpus.select("file_name", "collection")
+    per_term = (index.postings.join(files, "file_name")
+                .groupBy("collection", "term")
+                .agg(F.sum("weight").alias("w"), F.sum("cnt").alias("occ"), F.count(F.lit(1)).alias("n")))
+    ranked = (per_term.withColumn("_r", F.row_number().over(
+        Window.partitionBy("collection").orderBy(F.round("w", 9).desc(), F.col("term").asc())))
+        .filter("_r = 1").select("collection", F.col("term").alias("top_term"), F.col("w").alias("top_term_weight")))
+    totals = per_term.groupBy("collection").agg(F.sum("n").alias("n_postings"),
+                                                F.sum("occ").cast("bigint").alias("n_occurrences"))
+    with_terms = index.counts.select("file_name").distinct().withColumn("has_terms", F.lit(True))
+    per_file = (files.join(with_terms, "file_name", "left")
+                .groupBy("collection")
+                .agg(F.count(F.lit(1)).alias("n_files"),
+                     F.count(F.when(F.col("has_terms").isNull(), 1)).alias("termless_files")))
+    return (per_file.join(totals, "collection", "left").join(ranked, "collection", "left")
+            .select("collection", "n_files", "termless_files",
+                    F.coalesce("n_postings", F.lit(0)).cast("bigint").alias("n_postings"),
+                    F.coalesce("n_occurrences", F.lit(0)).cast("bigint").alias("n_occurrences"),
+                    "top_term", "top_term_weight"))

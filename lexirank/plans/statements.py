@@ -72,7 +72,8 @@ def _index(joined: bool = False, trim: bool = False, base: str = "2", exact_idf:
             ",\ndocs AS (SELECT file_name AS id FROM current_files)"
         toks = _tokens("kept_lines", "file_name AS id", "line", "" if joined else " ")
     union = f" UNION SELECT DISTINCT lower(token) FROM {query_vocab}" if query_vocab else ""
-    ratio = "(n::DOUBLE / df)" if exact_idf else "(n // df)::DOUBLE"
+    n = "(SELECT n FROM n_docs)"
+    ratio = f"({n}::DOUBLE / df)" if exact_idf else f"({n} // df)::DOUBLE"
     log = "ln({})" if base == "e" else "ln({}) / ln(2)"
     return f"""
 {docs},
@@ -84,7 +85,7 @@ analyzed AS (SELECT s.id, st.term FROM stopped s JOIN stems st ON lower(s.token)
 term_counts AS (SELECT id, term, count(*) AS cnt FROM analyzed GROUP BY id, term),
 n_docs AS (SELECT count(*) AS n FROM docs),
 doc_frequency AS (SELECT term, count(*) AS df FROM term_counts GROUP BY term),
-idf AS (SELECT term, df, {log.format(ratio)} AS idf FROM doc_frequency, n_docs),
+idf AS (SELECT term, df, {log.format(ratio)} AS idf FROM doc_frequency),
 postings AS (
   SELECT t.id, t.term, t.cnt, t.cnt / max(t.cnt) OVER (PARTITION BY t.id) AS tf, i.idf,
          t.cnt / max(t.cnt) OVER (PARTITION BY t.id) * i.idf AS weight
@@ -270,3 +271,25 @@ sims AS (
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY round(similarity, 9) DESC, similar_file) AS rank
   FROM sims)""", "SELECT file_name, rank::INTEGER AS rank, similar_file, similarity FROM ranked WHERE rank <= 10")
+
+EXPLAIN_BENCHMARK_HITS_SQL = _with(_search("benchmark", "item_id", shared=True, exact_tf=True), """
+SELECT h.qid AS item_id, h.rank, h.id AS doc_id, q.term, p.weight
+FROM hits h JOIN query_terms q USING (qid) JOIN postings p ON p.id = h.id AND p.term = q.term""")
+
+COLLECTION_PROFILE_SQL = _with(_FILE_INDEX + """,
+per_term AS (
+  SELECT c.collection, p.term, sum(p.weight) AS w, sum(p.cnt) AS occ, count(*) AS n
+  FROM postings p JOIN current_files c ON c.file_name = p.id GROUP BY c.collection, p.term),
+top AS (
+  SELECT collection, term AS top_term, w AS top_term_weight
+  FROM (SELECT *, row_number() OVER (PARTITION BY collection ORDER BY round(w, 9) DESC, term) AS r FROM per_term)
+  WHERE r = 1),
+totals AS (SELECT collection, sum(n)::BIGINT AS n_postings, sum(occ)::BIGINT AS n_occurrences
+           FROM per_term GROUP BY collection),
+per_file AS (
+  SELECT collection, count(*) AS n_files,
+         count(*) FILTER (WHERE file_name NOT IN (SELECT id FROM term_counts)) AS termless_files
+  FROM current_files GROUP BY collection)""", """
+SELECT f.collection, f.n_files, f.termless_files, coalesce(t.n_postings, 0) AS n_postings,
+       coalesce(t.n_occurrences, 0) AS n_occurrences, top.top_term, top.top_term_weight
+FROM per_file f LEFT JOIN totals t USING (collection) LEFT JOIN top USING (collection)""")

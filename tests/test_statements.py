@@ -53,6 +53,8 @@ KEYS = {
     "search_shared_documents": ["rank"],
     "search_benchmark_batch": ["item_id", "rank"],
     "similar_files_top_k": ["file_name", "rank"],
+    "explain_benchmark_hits": ["item_id", "rank", "term"],
+    "collection_profile": ["collection"],
 }
 SCALES = ["sf0.001", "odd"]
 
