@@ -77,3 +77,13 @@ def test_n_below_df_is_rejected(spark):
     with pytest.raises(Exception, match="smaller than the df"):
         build_index(docs, StopList.from_words(STOP_WORDS), DEFAULT.with_(tagged=False),
                     id_col="doc_id", text_col="text", n_docs=1)
+
+
+def test_split_idf_join_equals_broadcast(spark, index):
+    from lexirank.operators import weighting
+    tf = weighting.tf_max_norm(index.counts, "doc_id")
+    whole = weighting.tfidf(tf, index.idf, index.n_terms)
+    split = weighting.tfidf(tf, index.idf, index.n_terms, max_broadcast_terms=2)
+    cols = ["doc_id", "term", "weight"]
+    assert sorted(split.select(*cols).collect()) == sorted(whole.select(*cols).collect())
+    assert weighting.frequent_term_cutoff(index.idf, 2) > 1
