@@ -7,14 +7,16 @@ first token is tested, exactly and case-sensitively: outside, ``<TITLE>`` or
 kept, even another opening tag. An unclosed section runs to the end.
 
 The state after a line only depends on the last tag line seen so far (an
-opening tag inside and a closing tag outside change nothing), so the
-automaton is a running ``last`` over the file's lines: a window partitioned
-by file, which needs no shuffle when files are already partitioned by id.
+opening tag inside and a closing tag outside change nothing). So a tag line
+changes the state exactly when its kind differs from the previous tag line's,
+and the kept lines are the ranges between these alternating changes. This is
+computed per document with linear array functions inside generated code: no
+line is exploded into a row and nothing is sorted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexirank.functions.text import first_token
@@ -27,43 +29,70 @@ def _ids(id_col) -> list[str]:
     return [id_col] if isinstance(id_col, str) else list(id_col)
 
 
-def body_lines(docs: DataFrame, id_col="file_name", text_col: str = "body") -> DataFrame:
-    """(id, line_no, line): every line of every body, split at line feeds.
+def _tag(line):
+    head = first_token(line)
+    return (F.when(head.isin(*OPEN_TAGS), F.lit(1))
+            .when(head.isin(*CLOSE_TAGS), F.lit(-1))
+            .otherwise(F.lit(0)))
 
-    A null body counts as empty. line_no is 1-based; lines keep a trailing
-    carriage return. ``id_col`` is a column name or a list of them.
+
+def _lines(text: Column) -> Column:
+    return F.split(F.coalesce(text, F.lit("")), "\n", -1)
+
+
+def section_flips(text: Column) -> Column:
+    """Line numbers (1-based) of the tag lines that change the state, in order.
+
+    They alternate open, close, open, ... starting with an open: a tag line
+    flips the state exactly when its kind differs from the previous tag line's.
+    """
+    tags = F.transform(_lines(text), lambda line, i: F.struct((i + 1).alias("pos"), _tag(line).alias("tag")))
+    tagged = F.filter(tags, lambda t: t["tag"] != 0)
+    flips = F.transform(tagged, lambda t, k: F.struct(
+        t["pos"].alias("pos"),
+        F.when(k == 0, t["tag"] == 1).otherwise(t["tag"] != F.get(tagged, k - 1)["tag"]).alias("flip")))
+    return F.transform(F.filter(flips, lambda t: t["flip"]), lambda t: t["pos"])
+
+
+def kept_line_array(text: Column) -> Column:
+    """array<struct<line_no, line>>: the lines inside TITLE or TEXT sections.
+
+    Linear array functions over one document (no explode, no sort): the kept
+    lines are those strictly between each flipping open and the next flipping
+    close, or the end of the text.
     """
-    lines = F.split(F.coalesce(F.col(text_col), F.lit("")), "\n", -1)
-    return (docs.select(*_ids(id_col), F.posexplode(lines).alias("pos", "line"))
-            .select(*_ids(id_col), (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
+    lines = _lines(text)
+    flips = section_flips(text)
+    n_flips = F.size(flips)
+    opens = F.filter(F.sequence(F.lit(0), F.greatest(n_flips - 1, F.lit(0))),
+                     lambda k: (k % 2 == 0) & (k < n_flips))
+
+    def section(k):
+        first = F.get(flips, k) + 1
+        last = F.when(k + 1 < n_flips, F.get(flips, k + 1) - 1).otherwise(F.size(lines))
+        numbers = F.when(last >= first, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
+        return F.transform(numbers, lambda i: F.struct(i.cast("int").alias("line_no"),
+                                                       F.get(lines, i - 1).alias("line")))
+
+    return F.flatten(F.transform(opens, section))
 
 
-def classify_lines(lines: DataFrame, id_col="file_name") -> DataFrame:
-    """Adds ``tag`` (1 opening, -1 closing, null otherwise) and ``kept``."""
-    head = first_token(F.col("line"))
-    tag = (F.when(head.isin(*OPEN_TAGS), F.lit(1))
-           .when(head.isin(*CLOSE_TAGS), F.lit(-1)))
-    before = (Window.partitionBy(*_ids(id_col)).orderBy("line_no")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    last_tag = F.last("tag", ignorenulls=True).over(before)
-    return (lines.withColumn("tag", tag)
-            .withColumn("kept", (F.coalesce(last_tag, F.lit(-1)) == 1)
-                        & (F.coalesce(F.col("tag"), F.lit(0)) != -1)))
+def kept_text(text: Column) -> Column:
+    """The kept lines joined by line feeds (tokens never span lines)."""
+    return F.array_join(F.transform(kept_line_array(text), lambda x: x["line"]), "\n")
 
 
 def extract_sections(docs: DataFrame, id_col="file_name", text_col: str = "body") -> DataFrame:
     """(id, line_no, line) for the lines inside a TITLE or TEXT section."""
-    return (classify_lines(body_lines(docs, id_col, text_col), id_col)
-            .filter("kept")
-            .select(*_ids(id_col), "line_no", "line"))
+    return (docs.select(*_ids(id_col), F.explode(kept_line_array(F.col(text_col))).alias("k"))
+            .select(*_ids(id_col), "k.line_no", "k.line"))
 
 
 def section_problems(docs: DataFrame, id_col="file_name", text_col: str = "body") -> DataFrame:
-    """Per document: whether any line is kept and whether the last line is still inside."""
-    classified = classify_lines(body_lines(docs, id_col, text_col), id_col)
-    state_after = F.when(F.col("tag").isNotNull(), F.col("tag")).otherwise(
-        F.when(F.col("kept"), F.lit(1)).otherwise(F.lit(-1)))
-    return (classified
-            .groupBy(*_ids(id_col))
-            .agg(F.max(F.col("kept").cast("int")).alias("any_kept"),
-                 F.max_by(state_after, "line_no").alias("final_state")))
+    """Per document: whether any line is kept (any_kept 1/0) and the state after the last line
+    (final_state 1 inside, -1 outside)."""
+    text = F.col(text_col)
+    return docs.select(*_ids(id_col),
+                       (F.size(kept_line_array(text)) > 0).cast("int").alias("any_kept"),
+                       F.when(F.size(section_flips(text)) % 2 == 1, F.lit(1)).otherwise(F.lit(-1))
+                       .alias("final_state"))
