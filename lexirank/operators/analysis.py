@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexirank.functions.text import stem
-from lexirank.operators.sections import kept_text
+from lexirank.operators.sections import kept_text_frame
 from lexirank.operators.stopwords import StopList
 from lexirank.operators.tokens import tokenize
 from lexirank.options import DEFAULT, IndexOptions
@@ -21,7 +21,7 @@ from lexirank.options import DEFAULT, IndexOptions
 def document_lines(docs: DataFrame, id_col: str, text_col: str, tagged: bool) -> DataFrame:
     """(id, line): the text that is indexed, whole or its TITLE and TEXT lines joined."""
     if tagged:
-        return docs.select(id_col, kept_text(F.col(text_col)).alias("line"))
+        return kept_text_frame(docs, id_col, text_col)
     return docs.select(id_col, F.coalesce(F.col(text_col), F.lit("")).alias("line"))
 
 

@@ -29,70 +29,66 @@ def _ids(id_col) -> list[str]:
     return [id_col] if isinstance(id_col, str) else list(id_col)
 
 
-def _tag(line):
-    head = first_token(line)
+def _tag_of(head: Column) -> Column:
     return (F.when(head.isin(*OPEN_TAGS), F.lit(1))
             .when(head.isin(*CLOSE_TAGS), F.lit(-1))
             .otherwise(F.lit(0)))
 
 
-def _lines(text: Column) -> Column:
-    return F.split(F.coalesce(text, F.lit("")), "\n", -1)
+def with_section_flips(docs: DataFrame, id_col="file_name", text_col: str = "body") -> DataFrame:
+    """(ids, _lines, _flips): each document's lines and the line numbers of its state changes.
 
-
-def section_flips(text: Column) -> Column:
-    """Line numbers (1-based) of the tag lines that change the state, in order.
-
-    They alternate open, close, open, ... starting with an open: a tag line
-    flips the state exactly when its kind differs from the previous tag line's.
+    The changes alternate open, close, open, ... starting with an open: a tag
+    line flips the state exactly when its kind differs from the previous tag
+    line's. Each array is its own projection, so lambdas read it as a column
+    instead of re-evaluating it per element.
     """
-    tags = F.transform(_lines(text), lambda line, i: F.struct((i + 1).alias("pos"), _tag(line).alias("tag")))
-    tagged = F.filter(tags, lambda t: t["tag"] != 0)
-    flips = F.transform(tagged, lambda t, k: F.struct(
-        t["pos"].alias("pos"),
-        F.when(k == 0, t["tag"] == 1).otherwise(t["tag"] != F.get(tagged, k - 1)["tag"]).alias("flip")))
-    return F.transform(F.filter(flips, lambda t: t["flip"]), lambda t: t["pos"])
-
-
-def kept_line_array(text: Column) -> Column:
-    """array<struct<line_no, line>>: the lines inside TITLE or TEXT sections.
-
-    Linear array functions over one document (no explode, no sort): the kept
-    lines are those strictly between each flipping open and the next flipping
-    close, or the end of the text.
+    df = docs.select(*_ids(id_col), F.split(F.coalesce(F.col(text_col), F.lit("")), "\n", -1).alias("_lines"))
+    df = df.withColumn("_tags", F.transform(F.transform("_lines", first_token), _tag_of))
+    df = df.withColumn("_tagged", F.filter(
+        F.arrays_zip(F.sequence(F.lit(1), F.size("_lines")).alias("pos"), F.col("_tags").alias("tag")),
+        lambda t: t["tag"] != 0))
+    previous = F.concat(F.array(F.lit(-1)),
+                        F.slice(F.col("_tagged")["tag"], 1, F.greatest(F.size("_tagged") - 1, F.lit(0))))
+    flips = F.filter(F.zip_with("_tagged", previous,
+                                lambda t, p: F.struct(t["pos"].alias("pos"), (t["tag"] != p).alias("flip"))),
+                     lambda x: x["flip"])
+    return df.select(*_ids(id_col), "_lines", F.transform(flips, lambda x: x["pos"]).alias("_flips"))
+
+
+def with_kept_lines(docs: DataFrame, id_col="file_name", text_col: str = "body") -> DataFrame:
+    """(ids, _flips, kept): kept = array<struct<line_no, line>> of the lines inside sections.
+
+    The kept lines lie strictly between each opening change and the next
+    closing change (or the end). Linear array functions per document: no line
+    becomes a row and nothing is sorted.
     """
-    lines = _lines(text)
-    flips = section_flips(text)
-    n_flips = F.size(flips)
-    opens = F.filter(F.sequence(F.lit(0), F.greatest(n_flips - 1, F.lit(0))),
-                     lambda k: (k % 2 == 0) & (k < n_flips))
-
-    def section(k):
-        first = F.get(flips, k) + 1
-        last = F.when(k + 1 < n_flips, F.get(flips, k + 1) - 1).otherwise(F.size(lines))
-        numbers = F.when(last >= first, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
-        return F.transform(numbers, lambda i: F.struct(i.cast("int").alias("line_no"),
-                                                       F.get(lines, i - 1).alias("line")))
-
-    return F.flatten(F.transform(opens, section))
+    df = with_section_flips(docs, id_col, text_col)
+    opens = F.filter("_flips", lambda x, k: k % 2 == 0)
+    closes = F.concat(F.filter("_flips", lambda x, k: k % 2 == 1), F.array(F.size("_lines") + 1))
+    ranges = F.filter(F.arrays_zip(opens.alias("o"), closes.alias("c")), lambda r: r["o"].isNotNull())
+    numbers = F.flatten(F.transform(ranges, lambda r: F.when(r["c"] - r["o"] > 1, F.sequence(r["o"] + 1, r["c"] - 1))
+                                    .otherwise(F.array().cast("array<int>"))))
+    kept = F.transform(numbers, lambda i: F.struct(i.cast("int").alias("line_no"),
+                                                   F.get(F.col("_lines"), i - 1).alias("line")))
+    return df.select(*_ids(id_col), "_flips", kept.alias("kept"))
 
 
-def kept_text(text: Column) -> Column:
-    """The kept lines joined by line feeds (tokens never span lines)."""
-    return F.array_join(F.transform(kept_line_array(text), lambda x: x["line"]), "\n")
+def kept_text_frame(docs: DataFrame, id_col="file_name", text_col: str = "body") -> DataFrame:
+    """(ids, line): the kept lines of each document joined by line feeds (tokens never span lines)."""
+    return (with_kept_lines(docs, id_col, text_col)
+            .select(*_ids(id_col), F.array_join(F.transform("kept", lambda x: x["line"]), "\n").alias("line")))
 
 
 def extract_sections(docs: DataFrame, id_col="file_name", text_col: str = "body") -> DataFrame:
     """(id, line_no, line) for the lines inside a TITLE or TEXT section."""
-    return (docs.select(*_ids(id_col), F.explode(kept_line_array(F.col(text_col))).alias("k"))
+    return (with_kept_lines(docs, id_col, text_col)
+            .select(*_ids(id_col), F.explode("kept").alias("k"))
             .select(*_ids(id_col), "k.line_no", "k.line"))
 
 
 def section_problems(docs: DataFrame, id_col="file_name", text_col: str = "body") -> DataFrame:
-    """Per document: whether any line is kept (any_kept 1/0) and the state after the last line
-    (final_state 1 inside, -1 outside)."""
-    text = F.col(text_col)
-    return docs.select(*_ids(id_col),
-                       (F.size(kept_line_array(text)) > 0).cast("int").alias("any_kept"),
-                       F.when(F.size(section_flips(text)) % 2 == 1, F.lit(1)).otherwise(F.lit(-1))
-                       .alias("final_state"))
+    """Per document: any_kept (1 when a line is kept) and final_state (1 when the text ends inside)."""
+    return (with_kept_lines(docs, id_col, text_col)
+            .select(*_ids(id_col), (F.size("kept") > 0).cast("int").alias("any_kept"),
+                    F.when(F.size("_flips") % 2 == 1, F.lit(1)).otherwise(F.lit(-1)).alias("final_state")))
