@@ -16,6 +16,10 @@ from lexirank.functions.porter import stem_word
 # Token delimiters: space, tab, line feed, carriage return and form feed.
 DELIMITER_CLASS = " \\t\\n\\r\\f"
 TOKEN_PATTERN = f"[^{DELIMITER_CLASS}]+"
+# A token when punctuation separates tokens: a maximal run of characters that
+# are neither punctuation nor delimiters (one regular-expression pass, the
+# same tokens as replacing punctuation by spaces and splitting).
+SPLIT_TOKEN_PATTERN = f"[^\\p{{P}}{DELIMITER_CLASS}]+"
 # Unicode general category P (punctuation: connector, dash, open, close,
 # initial, final and other), as Java regular expressions define it.
 PUNCTUATION_PATTERN = "\\p{P}"
@@ -38,6 +42,11 @@ def tokens(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0)
 
 
+def split_tokens(text: Column) -> Column:
+    """Array of tokens with punctuation as a separator."""
+    return F.regexp_extract_all(text, F.lit(SPLIT_TOKEN_PATTERN), 0)
+
+
 def first_token(line: Column) -> Column:
     """The first delimiter-separated token of a line, or '' for a blank line."""
     return F.regexp_extract(line, f"^[{DELIMITER_CLASS}]*([^{DELIMITER_CLASS}]*)", 1)

@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexirank.functions.text import delete_punctuation, split_punctuation, tokens
+from lexirank.functions.text import delete_punctuation, split_tokens, tokens
 
 
 def token_array(text: Column, mode: str = "split") -> Column:
     if mode == "split":
-        return tokens(split_punctuation(text))
+        return split_tokens(text)
     if mode == "joined":
         return tokens(delete_punctuation(text))
     raise ValueError(f"unknown tokenizer {mode!r}")
