@@ -152,7 +152,9 @@ def top_k_by_signature(sig_weights: DataFrame, postings: DataFrame, lengths: Dat
                                  _safe_score(F.col("dot"), F.col("qnorm"), F.col("length")).alias("score")))
     positive = scored.filter(F.round("score", SCORE_DECIMALS) > 0)
     full = positive.groupBy("sig").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= k).select("sig")
-    short_terms = sw.select("sig", "term").join(full, "sig", "left_anti")
+    short_terms = materialize(sw.select("sig", "term").join(full, "sig", "left_anti"))
+    if short_terms.isEmpty():
+        return rank_hits(positive, k, id_col, "sig")
     heads = posting_heads(postings, 2 * k, id_col)
     fill = (short_terms.join(heads, "term")
             .select("sig", id_col).distinct()
