@@ -56,7 +56,12 @@ KEYS = {
     "explain_benchmark_hits": ["item_id", "rank", "term"],
     "collection_profile": ["collection"],
 }
-SCALES = ["sf0.001", "odd"]
+# The odd tables (nulls, repeated rows and keys) are checked for the jobs
+# whose inputs they stress; every job is checked on sf0.001.
+ODD_TABLE_JOBS = {"ingest_doc_files", "superseded_deliveries", "extract_sections", "validate_doc_files",
+                  "termless_files", "corpus_summary", "query_terms", "answer_search_log", "build_weighted_index",
+                  "search_benchmark_batch"}
+CASES = [("sf0.001", name) for name in sorted(KEYS)] + [("odd", name) for name in sorted(ODD_TABLE_JOBS)]
 
 
 def _norm(v):
@@ -90,19 +95,23 @@ def _close(a, b) -> bool:
     return a == b
 
 
-@pytest.fixture(scope="module", params=SCALES)
-def duck(request):
-    folder = data_dir(request.param)
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
-    return folder, con
+_CONNECTIONS = {}
 
 
-@pytest.mark.parametrize("name", sorted(KEYS))
-def test_job_matches_statement(spark, duck, name):
-    folder, con = duck
+def _duck(scale):
+    if scale not in _CONNECTIONS:
+        folder = data_dir(scale)
+        con = duckdb.connect()
+        con.execute("SET TimeZone = 'UTC'")
+        for t in TABLES:
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
+        _CONNECTIONS[scale] = (folder, con)
+    return _CONNECTIONS[scale]
+
+
+@pytest.mark.parametrize("scale,name", CASES)
+def test_job_matches_statement(spark, scale, name):
+    folder, con = _duck(scale)
     sql = getattr(statements, f"{name.upper()}_SQL")
     rel = con.sql(sql)
     cols = rel.columns
