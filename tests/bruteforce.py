@@ -15,6 +15,8 @@ import regex
 
 from lexirank.functions.porter import stem_word
 
+__all__ = ["stem_word"]
+
 DELIMS = " \t\n\r\f"
 PUNCT = regex.compile(r"\p{P}")
 TOKEN = regex.compile(r"[^ \t\n\r\f]+")

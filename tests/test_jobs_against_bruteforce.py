@@ -162,3 +162,13 @@ def test_search_as_of_asked_time(spark, world):
         want += [(qid, r, d, round(s, 9)) for r, d, s in bf.top_k(bf.scores(index, bf.query_counts(text, stops)))]
     got = jobs.search_as_of_asked_time(spark, folder).collect()
     assert sorted((r.query_id, r.rank, r.file_name, round(r.score, 9)) for r in got) == sorted(want)
+
+
+def test_stem_text_rewrite(spark, world):
+    import regex
+    folder, files, _, _ = world
+    letters = regex.compile(r"\p{L}+")
+    want = {k: None if v["body"] is None else letters.sub(lambda m: bf.stem_word(m.group(0).lower()), v["body"])
+            for k, v in files.items()}
+    got = {r.file_name: r.stemmed_body for r in jobs.stem_text_rewrite(spark, folder).collect()}
+    assert got == want

@@ -37,6 +37,7 @@ KEYS = {
     "doc_term_vectors": ["file_name"],
     "termless_files": ["file_name"],
     "corpus_summary": [],
+    "analyze_files": None,
     "validate_doc_files": ["file_name", "written_at", "problem"],
     "query_terms": ["query_id", "term"],
     "query_unknown_terms": ["query_id", "term"],
@@ -120,6 +121,10 @@ def test_job_matches_statement(spark, scale, name):
     assert df.columns == cols
     got = [{c: _unordered(c, _norm(r[c])) for c in cols} for r in df.collect()]
     keys = KEYS[name]
+    if keys is None:
+        # Rows without identity: equal as multisets.
+        assert sorted(tuple(g.values()) for g in got) == sorted(tuple(w.values()) for w in want)
+        return
     if not keys:
         assert [tuple(g.values()) for g in got] == [tuple(w.values()) for w in want]
         return
