@@ -330,7 +330,8 @@ def resume_index_build(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    DEFAULT)
 
 
-DEFAULT_CUTOFF = "2026-04-01 00:00:00"
+# An instant in UTC, whatever the session time zone.
+DEFAULT_CUTOFF = "2026-04-01T00:00:00Z"
 
 
 def incremental_index_merge(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
