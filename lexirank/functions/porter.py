@@ -18,8 +18,6 @@ Spark jobs in :mod:`lexirank.operators.stemming`.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 _VOWELS = frozenset("aeiou")
 
 
@@ -165,7 +163,6 @@ def _step5(w: str) -> str:
     return w
 
 
-@lru_cache(maxsize=1 << 18)
 def stem_word(word: str) -> str:
     """Stem of one word that is already lowercased."""
     if len(word) <= 2:

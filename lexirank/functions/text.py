@@ -54,11 +54,7 @@ def first_token(line: Column) -> Column:
 
 @F.pandas_udf(T.StringType())
 def stem(words: pd.Series) -> pd.Series:
-    """Porter stem of each lowercased word.
-
-    Stems each distinct word of the Arrow batch once; the process-wide cache in
-    :func:`stem_word` carries frequent words across batches.
-    """
+    """Porter stem of each lowercased word; each distinct word of an Arrow batch is stemmed once."""
     uniques = pd.unique(words)
     mapping = {w: (None if w is None else stem_word(w)) for w in uniques}
     return words.map(mapping)
