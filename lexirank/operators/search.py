@@ -75,9 +75,13 @@ def query_weights(qterms: DataFrame, idf: DataFrame, options: IndexOptions = DEF
 
 def postings_lookup(qterms: DataFrame, postings: DataFrame, id_col: str = "file_name",
                     qid: str = "query_id") -> DataFrame:
-    """(qid, term, id, weight): postings of each known query term, zeros included."""
-    return (qterms.select(qid, "term")
-            .join(postings.select("term", id_col, "weight"), "term")
+    """(qid, term, id, weight): postings of each known query term, zeros included.
+
+    The query side is broadcast when its counted size is small, so the
+    postings are not shuffled for a batch of queries.
+    """
+    terms = broadcast_if_small(materialize(qterms.select(qid, "term")), MAX_BROADCAST_QUERY_ROWS)
+    return (terms.join(postings.select("term", id_col, "weight"), "term")
             .select(qid, "term", id_col, "weight"))
 
 
@@ -164,6 +168,15 @@ def top_k_by_signature(sig_weights: DataFrame, postings: DataFrame, lengths: Dat
     return rank_hits(positive.unionByName(fill), k, id_col, "sig")
 
 
+def explain_hits(hits: DataFrame, qterms: DataFrame, postings: DataFrame, id_col: str = "file_name",
+                 qid: str = "query_id") -> DataFrame:
+    """(qid, rank, id, term, weight): each hit's query terms that the document holds, with weights."""
+    wanted = materialize(hits.join(qterms.select(qid, "term"), qid))
+    return (broadcast_if_small(wanted, MAX_BROADCAST_QUERY_ROWS)
+            .join(postings.select(id_col, "term", "weight"), [id_col, "term"])
+            .select(qid, "rank", id_col, "term", "weight"))
+
+
 def search(queries: DataFrame, stops: StopList | None, idf: DataFrame, postings: DataFrame,
            lengths: DataFrame, k: int = 10, options: IndexOptions = DEFAULT,
            id_col: str = "file_name", qid: str = "query_id", text_col: str = "text") -> DataFrame:

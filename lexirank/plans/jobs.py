@@ -201,9 +201,7 @@ def explain_search_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests = _requests(spark, tables_dir)
     hits = search.search(requests, index.stops, index.idf, index.postings, index.lengths, TOP_K)
     qterms = search.query_terms(requests, index.stops)
-    return (hits.join(qterms.select("query_id", "term"), "query_id")
-            .join(index.postings.select("file_name", "term", "weight"), ["file_name", "term"])
-            .select("query_id", "rank", "file_name", "term", "weight"))
+    return search.explain_hits(hits, qterms, index.postings)
 
 
 def query_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -407,9 +405,8 @@ def explain_benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     hits = search.search(items, index.stops, index.idf, index.postings, index.lengths, TOP_K,
                          options, id_col="doc_id", qid="item_id")
     qterms = search.query_terms(items, index.stops, options, qid="item_id")
-    return (hits.join(qterms.select("item_id", "term"), "item_id")
-            .join(index.postings.select("doc_id", "term", "weight"), ["doc_id", "term"])
-            .select("item_id", "rank", "doc_id", "term", "weight"))
+    return search.explain_hits(hits, qterms, index.postings, "doc_id", "item_id").select(
+        "item_id", "rank", "doc_id", "term", "weight")
 
 
 def collection_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
