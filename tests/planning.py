@@ -10,3 +10,8 @@ def plan_text(df) -> str:
     with contextlib.redirect_stdout(out):
         df.explain("formatted")
     return out.getvalue()
+
+
+def shuffle_count(tree: str) -> int:
+    """Shuffle exchanges in a formatted plan tree (broadcasts excluded)."""
+    return sum(1 for line in tree.splitlines() if "Exchange (" in line and "BroadcastExchange" not in line)

@@ -6,7 +6,7 @@ from conftest import data_dir
 from lexirank.operators import weighting
 from lexirank.operators.analysis import term_counts
 from lexirank.plans import jobs
-from planning import plan_text
+from planning import plan_text, shuffle_count
 
 
 def _tree(df) -> str:
@@ -18,13 +18,16 @@ def folder():
     return data_dir("sf0.001")
 
 
-def test_analysis_of_stored_corpus_shuffles_once(spark, folder):
+def test_analysis_of_stored_corpus(spark, folder):
+    from lexirank.operators.analysis import token_counts
     corpus = jobs.current_corpus(spark, folder)
-    tree = _tree(term_counts(corpus, jobs.stop_list(spark, folder)))
-    # Only the re-partition after the Python stem stage; sections and per-file
-    # token counts read the corpus bucketed by file.
-    assert tree.count("Exchange") == 1, tree
-    assert "Window" not in tree and "Sort " not in tree, tree
+    stops = jobs.stop_list(spark, folder)
+    # Sections and per-file token counts read the corpus bucketed by file:
+    # no shuffle, no window, no sort of the text.
+    tokens = _tree(token_counts(corpus, stops))
+    assert shuffle_count(tokens) == 0 and "Window" not in tokens and "Sort " not in tokens, tokens
+    # With a small vocabulary the stem dictionary is broadcast and counts need no shuffle.
+    assert shuffle_count(_tree(term_counts(corpus, stops))) == 0
 
 
 def test_per_file_steps_read_stages_without_exchange(spark, folder):

@@ -1,6 +1,6 @@
 """Section, token and stop rules on small hand-made inputs."""
 
-from planning import plan_text
+from planning import plan_text, shuffle_count
 from lexirank.operators.analysis import term_counts
 from lexirank.operators.sections import extract_sections, section_problems
 from lexirank.operators.stemming import stem_text_rewrite
@@ -89,6 +89,9 @@ def test_stem_text_rewrite(spark):
 
 def test_analysis_keeps_partitioning(spark):
     docs = _docs(spark, [("a", "<TEXT>\nwings wing flow\n</TEXT>")]).repartition("file_name")
-    tree = plan_text(term_counts(docs, StopList.from_words([]))).split("\n\n")[0]
-    # The input's own exchange, and one after the Python stem stage.
-    assert tree.count("Exchange") == 2, tree
+    small = plan_text(term_counts(docs, StopList.from_words([]))).split("\n\n")[0]
+    # Token counts are stored by document and the small dictionary is broadcast.
+    assert shuffle_count(small) == 0 and "BroadcastHashJoin" in small, small
+    large = plan_text(term_counts(docs, StopList.from_words([]), max_dictionary=0)).split("\n\n")[0]
+    # Stemmed in place: one exchange by document after the Python stage.
+    assert shuffle_count(large) == 1 and "ArrowEvalPython" in large, large
