@@ -27,11 +27,6 @@ PUNCTUATION_PATTERN = "\\p{P}"
 LETTER_RUN_PATTERN = "\\p{L}+"
 
 
-def split_punctuation(text: Column) -> Column:
-    """Every punctuation character becomes a space."""
-    return F.regexp_replace(text, PUNCTUATION_PATTERN, " ")
-
-
 def delete_punctuation(text: Column) -> Column:
     """Every punctuation character is deleted, joining what it separated."""
     return F.regexp_replace(text, PUNCTUATION_PATTERN, "")

@@ -94,9 +94,6 @@ def open_index(spark: SparkSession, path: str) -> StoredIndex:
 
 # ---------------------------------------------------------------- resumable build
 
-STAGES = ("term_counts", "tf", "postings")
-
-
 def resumable_build(docs: DataFrame, stops: StopList, path: str, options: IndexOptions,
                     id_col: str = "file_name", text_col: str = "body",
                     stop_after: str | None = None) -> DataFrame | None:
