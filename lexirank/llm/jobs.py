@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lexirank.llm.exact_dedup import exact_duplicates
+from lexirank.llm.language import identify_languages
 from lexirank.llm.near_dedup import near_duplicates
+from lexirank.llm.packing import pack
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def held_out(folds: int) -> Column:
+    """Whether a document is kept from learning: one in ``folds``, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == 1
+
+
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of equal texts of every document."""
     return exact_duplicates(table(spark, folder, "documents"))
@@ -20,3 +30,14 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-duplicates of every document."""
     return near_duplicates(table(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 4096 ids."""
+    return pack(table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the labelled ones."""
+    found = identify_languages(table(spark, folder, "documents"), ~held_out(3))
+    return found.select("doc_id", held_out(3).alias("held_out"), "lang_pred", "score")
