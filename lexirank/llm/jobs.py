@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexirank.llm.decontamination import find_benchmark_items
 from lexirank.llm.exact_dedup import exact_duplicates
 from lexirank.llm.language import identify_languages
 from lexirank.llm.near_dedup import near_duplicates
@@ -41,3 +42,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from two thirds of the labelled ones."""
     found = identify_languages(table(spark, folder, "documents"), ~held_out(3))
     return found.select("doc_id", held_out(3).alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items that each document contains."""
+    return find_benchmark_items(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

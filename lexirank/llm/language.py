@@ -63,12 +63,12 @@ def _both_ways(windows: np.ndarray) -> np.ndarray:
 
 
 def _probabilities(net: Network, kept: list) -> tuple[np.ndarray, np.ndarray]:
-    """(steps, windows, languages) for each byte, and the states of both directions at it."""
-    new = np.stack([x[-1] for x in kept])
-    joined = np.concatenate([new[:, 0], new[::-1, 1]], axis=-1)
-    scores = joined @ net.output + net.bias
-    scores = np.exp(scores - scores.max(axis=-1, keepdims=True))
-    return scores / scores.sum(axis=-1, keepdims=True), joined
+    """(languages, steps, windows) for each byte, and the states of both directions at it."""
+    joined = np.stack([np.concatenate([forth[-1][0], back[-1][1]], axis=-1) for forth, back in zip(kept, reversed(kept))])
+    scores = np.ascontiguousarray((joined.reshape(-1, joined.shape[-1]) @ net.output + net.bias).T)
+    scores = np.exp(scores - scores.max(axis=0))
+    scores /= scores.sum(axis=0)
+    return scores.reshape(-1, *joined.shape[:2]), joined
 
 
 def _gradients(net: Network, windows: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
@@ -76,6 +76,7 @@ def _gradients(net: Network, windows: np.ndarray, labels: np.ndarray) -> list[np
     text = _both_ways(windows)
     kept = _states(net, text)
     found, joined = _probabilities(net, kept)
+    found = found.transpose(1, 2, 0).copy()
     steps, count, _ = found.shape
     size = net.recurrent.shape[1]
     found[:, np.arange(count), labels] -= 1
@@ -125,7 +126,7 @@ def train(texts: list[bytes], labels: list[str], size: int = 8, steps: int = 300
     return net
 
 
-def classify(net: Network, data: np.ndarray, offsets: np.ndarray, window: int = 128, batch: int = 1024) -> np.ndarray:
+def classify(net: Network, data: np.ndarray, offsets: np.ndarray, window: int = 128, batch: int = 512) -> np.ndarray:
     """For each text, the mean of its bytes' probabilities by language."""
     sizes = np.diff(offsets)
     pieces = -(-sizes // window)
@@ -141,8 +142,8 @@ def classify(net: Network, data: np.ndarray, offsets: np.ndarray, window: int =
         whole = inside.all()
         found, _ = _probabilities(net, _states(net, _both_ways(windows), None if whole else _both_ways(inside)))
         if not whole:
-            found *= inside.T[..., None]
-        np.add.at(total, owner[chosen], found.sum(axis=0))
+            found *= inside.T
+        np.add.at(total, owner[chosen], found.sum(axis=1).T)
     return total / np.maximum(sizes, 1)[:, None]
 
 
