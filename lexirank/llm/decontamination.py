@@ -99,6 +99,19 @@ def latent_words(passages: DataFrame, weights: np.ndarray, rank: int, rounds: in
     return (basis @ turn[:, ::-1]).astype(np.float32)
 
 
+def _coverage(sizes: np.ndarray, halves: np.ndarray, half: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For the passage that starts at each half, how much of its length as a vector is in known words.
+
+    A word that the benchmark doesn't have weighs as much as a usual one that it has.
+    """
+    place = np.arange(halves.sum()) - np.repeat(np.cumsum(halves) - halves, halves)
+    words_in = np.clip(np.repeat(sizes, halves) - place * HALF, 0, HALF)
+    known = np.bincount(half, weights ** 2, minlength=len(place))
+    strange = (words_in - np.bincount(half, minlength=len(place))) * np.median(weights[weights > 0]) ** 2 if len(half) and weights.any() else words_in
+    known, strange = (x + np.append(x[1:], 0) for x in (known, strange))
+    return np.sqrt(known / np.maximum(known + strange, 1e-9))
+
+
 def common_share(masks: dict[int, int], length: int, text: list[int]) -> float:
     """The longest common subsequence of an item and a text, as a share of the item's words.
 
@@ -123,7 +136,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
                          cosine: float = 0.5, same: float = 0.8, paraphrase: float = 0.6, answer_words: int = 8) -> DataFrame:
     """One row per document and benchmark item that it contains: both ids, cosine and common.
 
-    ``common`` is the longest common subsequence of words near the passage, as
+    ``cosine`` is that of the closest passage, scaled down for words that the
+    benchmark lacks; ``common`` is the longest common subsequence of words near the passage, as
     a share of the item's words. An item counts as contained from ``same`` on,
     or from ``paraphrase`` on if its answer, the last ``answer_words`` words,
     is there as well. Null texts and texts without words match nothing. All
@@ -131,11 +145,11 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     corpus is only scanned, twice.
     """
     spark = docs.sparkSession
-    text = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    text = docs.select(F.col(id_col).cast("long").alias("id"), F.lower(F.col(text_col).cast("string")).alias("text"))
     result = f"`{id_col}` long, `{item_col}` long, cosine double, common double"
     items = {}
     for row in benchmark.select(item_col, "text").filter("text is not null").toLocalIterator():
-        data = np.frombuffer(row.text.encode(), np.uint8)
+        data = np.frombuffer(row.text.lower().encode(), np.uint8)
         hashes, _ = words.word_hashes(data, np.array([0, len(data)]), _ENDS_WORD)
         if len(hashes):
             items[row[item_col]] = hashes
@@ -158,37 +172,42 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     place = np.ascontiguousarray(place * weights[:, None], np.float32)
     known = np.stack([place[x].sum(axis=0) for x in cut])
     known /= np.maximum(np.linalg.norm(known, axis=1, keepdims=True), 1e-9)
-    shared = spark.sparkContext.broadcast((vocabulary, weights > 0, place, known.T.copy(), np.array(numbers),
+    shared = spark.sparkContext.broadcast((vocabulary, weights, place, known.T.copy(), np.array(numbers),
                                            {item: (len(x), _masks(x.tolist()), _masks(x[-answer_words:].tolist())) for item, x in items.items()}))
 
     def run(batches):
-        vocabulary, telling, place, known, numbers, items = shared.value
+        vocabulary, weights, place, known, numbers, items = shared.value
         for batch in batches:
             ids = batch.column(0).to_pylist()
             for first, _, data, offsets in words.slices(batch.column(1)):
                 hashes, firsts = words.word_hashes(data, offsets, _ENDS_WORD)
                 at, word = vocabulary.find(hashes)
-                at, word = at[telling[word]], word[telling[word]]
                 doc = np.searchsorted(firsts, at, "right") - 1
                 halves = -(-np.diff(firsts) // HALF) + 1
-                half = (np.cumsum(halves) - halves)[doc] + (at - firsts[doc]) // HALF
-                used, begins, hits = np.unique(half, return_index=True, return_counts=True)
+                first_half = np.cumsum(halves) - halves
+                half = first_half[doc] + (at - firsts[doc]) // HALF
+                covered = _coverage(np.diff(firsts), halves, half, weights[word])
+                telling = weights[word] > 0
+                at, word, doc, half = at[telling], word[telling], doc[telling], half[telling]
+                used, begins = np.unique(half, return_index=True)
                 if not len(used):
                     continue
                 sums = np.add.reduceat(place[word], begins, axis=0)
                 follows = np.append(used[1:] == used[:-1] + 1, False)
                 sums[:-1] += sums[1:] * follows[:-1, None]
-                hits[:-1] += np.where(follows[:-1], hits[1:], 0)
                 best: dict[tuple[int, int], tuple[float, float]] = {}
-                enough = np.flatnonzero(hits >= 2)
+                tried = set()
+                enough = np.flatnonzero(covered[used] >= cosine)
                 for some in (enough[x:x + 2048] for x in range(0, len(enough), 2048)):
                     near = sums[some] @ known / np.maximum(np.linalg.norm(sums[some], axis=1, keepdims=True), 1e-9)
+                    near *= covered[used[some]][:, None]
                     for window, passage in zip(*np.nonzero(near >= cosine)):
                         row, middle = doc[begins[some[window]]], at[begins[some[window]]]
                         item = int(numbers[passage])
                         length, masks, answer = items[item]
-                        if best.get((row, item), (0, 0))[1] >= 1:
+                        if (middle, item) in tried or best.get((row, item), (0, 0))[1] >= 1:
                             continue
+                        tried.add((middle, item))
                         region = hashes[max(firsts[row], middle - length - HALF):min(firsts[row + 1], middle + length + 2 * HALF)].tolist()
                         common = common_share(masks, length, region)
                         if common >= same or common >= paraphrase and common_share(answer, min(length, answer_words), region) >= 0.99:
