@@ -81,6 +81,25 @@ def _powers(length: int) -> list[int]:
     return [1 << bit for bit in reversed(range(length.bit_length())) if length >> bit & 1]
 
 
+MARK = "\x01"
+
+
+def _encode_words(encoder, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words, and how many each has.
+
+    Tokens never reach over white space, so one call encodes all words, with a
+    mark after each; only if a word has the mark in it, each is encoded alone.
+    """
+    joined = "".join(f"{text} {MARK} " for text in texts)
+    mark = encoder.encode(MARK, add_special_tokens=False).ids
+    if joined.count(MARK) > len(texts) or len(mark) != 1:
+        each = [x.ids for x in encoder.encode_batch(texts, add_special_tokens=False)]
+        return np.fromiter((i for ids in each for i in ids), np.uint32), np.array([len(ids) for ids in each])
+    ids = np.array(encoder.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
+    marks = np.flatnonzero(ids == mark[0])
+    return np.delete(ids, marks), np.diff(marks, prepend=-1) - 1
+
+
 def _encode(tokenizer: str, end_id: int, capacity: int, keep_ids: bool):
     """Tokenizes texts and cuts each into full windows and a rest, numbered by length within the task."""
     def run(batches: Iterator[pa.RecordBatch]):
@@ -94,10 +113,9 @@ def _encode(tokenizer: str, end_id: int, capacity: int, keep_ids: bool):
                 starts, ends, firsts = words.spans(data, offsets, ends_word)
                 _, where, word = np.unique(words.hash_spans(data, starts, ends), return_index=True, return_inverse=True)
                 texts = [data[start:end].tobytes().decode() for start, end in zip(starts[where], ends[where])]
-                known = [x.ids for x in encoder.encode_batch(texts, add_special_tokens=False)] + [[end_id]]
-                sizes = np.array([len(x) for x in known])
-                pool, begins = np.fromiter((i for x in known for i in x), np.uint32), np.cumsum(sizes) - sizes
-                word = np.insert(word, firsts[1:], len(known) - 1)
+                pool, sizes = _encode_words(encoder, texts)
+                pool, sizes = np.append(pool, np.uint32(end_id)), np.append(sizes, 1)
+                begins, word = np.cumsum(sizes) - sizes, np.insert(word, firsts[1:], len(texts))
                 size = sizes[word]
                 upto = np.concatenate([[0], np.cumsum(size)])
                 ids = pool[np.arange(upto[-1]) + np.repeat(begins[word] - upto[:-1], size)].tobytes()
