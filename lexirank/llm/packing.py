@@ -81,23 +81,26 @@ def _powers(length: int) -> list[int]:
     return [1 << bit for bit in reversed(range(length.bit_length())) if length >> bit & 1]
 
 
-MARK = "\x01"
-
-
-def _encode_words(encoder, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def _encode_words(encoder, ends: np.ndarray, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all words, and how many each has.
 
-    Tokens never reach over white space, so one call encodes all words, with a
-    mark after each; only if a word has the mark in it, each is encoded alone.
+    Words of letters alone are encoded in one call: each ends with the only
+    token of ``ends`` in it. If the counts disagree, as with a vocabulary that
+    doesn't mark word ends, each word is encoded alone, like all other words.
     """
-    joined = "".join(f"{text} {MARK} " for text in texts)
-    mark = encoder.encode(MARK, add_special_tokens=False).ids
-    if joined.count(MARK) > len(texts) or len(mark) != 1:
-        each = [x.ids for x in encoder.encode_batch(texts, add_special_tokens=False)]
-        return np.fromiter((i for ids in each for i in ids), np.uint32), np.array([len(ids) for ids in each])
-    ids = np.array(encoder.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
-    marks = np.flatnonzero(ids == mark[0])
-    return np.delete(ids, marks), np.diff(marks, prepend=-1) - 1
+    plain = np.fromiter(map(str.isalpha, texts), bool, len(texts))
+    joined = encoder.encode_batch_fast([" ".join(text for text, fits in zip(texts, plain) if fits)], add_special_tokens=False)[0]
+    first = np.array(joined.ids, np.uint32)
+    last = np.flatnonzero(ends[first])
+    if len(last) != plain.sum():
+        plain[:], first, last = False, first[:0], last[:0]
+    each = [x.ids for x in encoder.encode_batch_fast([text for text, fits in zip(texts, plain) if not fits], add_special_tokens=False)]
+    sizes = np.empty(len(texts), np.int64)
+    sizes[plain], sizes[~plain] = np.diff(last, prepend=-1), [len(ids) for ids in each]
+    pool = np.empty(sizes.sum(), np.uint32)
+    of_plain = np.repeat(plain, sizes)
+    pool[of_plain], pool[~of_plain] = first, np.fromiter((i for ids in each for i in ids), np.uint32)
+    return pool, sizes
 
 
 def _encode(tokenizer: str, end_id: int, capacity: int, keep_ids: bool):
@@ -107,13 +110,15 @@ def _encode(tokenizer: str, end_id: int, capacity: int, keep_ids: bool):
         from tokenizers import Tokenizer
 
         encoder, part, seen = Tokenizer.from_str(tokenizer), TaskContext.get().partitionId(), {}
+        ends_token = np.zeros(encoder.get_vocab_size(), bool)
+        ends_token[[i for token, i in encoder.get_vocab().items() if token.endswith("</w>")]] = True
         ends_word = words.separators(spaces_only=True)
         for batch in batches:
             for first, last, data, offsets in words.slices(batch.column(1), 1 << 23, 1 << 16):
                 starts, ends, firsts = words.spans(data, offsets, ends_word)
                 _, where, word = np.unique(words.hash_spans(data, starts, ends), return_index=True, return_inverse=True)
                 texts = [data[start:end].tobytes().decode() for start, end in zip(starts[where], ends[where])]
-                pool, sizes = _encode_words(encoder, texts)
+                pool, sizes = _encode_words(encoder, ends_token, texts)
                 pool, sizes = np.append(pool, np.uint32(end_id)), np.append(sizes, 1)
                 begins, word = np.cumsum(sizes) - sizes, np.insert(word, firsts[1:], len(texts))
                 size = sizes[word]
