@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from lexirank.llm.decontamination import find_benchmark_items
 from lexirank.llm.exact_dedup import exact_duplicates
 from lexirank.llm.language import identify_languages
+from lexirank.llm.line_dedup import remove_repeated_passages
 from lexirank.llm.near_dedup import near_duplicates
 from lexirank.llm.packing import pack
+from lexirank.llm.sharding import shard_by_bytes
+from lexirank.llm.warc import read_archives, write_archives
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -47,3 +50,19 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """The benchmark items that each document contains."""
     return find_benchmark_items(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 16 shards of nearly equal bytes."""
+    placed = shard_by_bytes(table(spark, folder, "documents").select("doc_id", "text"), 16)
+    return placed.select("row.doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of several lines that others have as well."""
+    return remove_repeated_passages(table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all pages to web archives and reads every record back through the index."""
+    return read_archives(write_archives(table(spark, folder, "pages")), payloads=False).drop("payload", "key")
