@@ -13,6 +13,7 @@ from lexirank.llm.language import identify_languages
 from lexirank.llm.line_dedup import remove_repeated_passages
 from lexirank.llm.near_dedup import near_duplicates
 from lexirank.llm.packing import pack
+from lexirank.llm.scoring import score_texts
 from lexirank.llm.sharding import shard_by_bytes
 from lexirank.llm.warc import read_archives, write_archives
 
@@ -66,3 +67,8 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Writes all pages to web archives and reads every record back through the index."""
     return read_archives(write_archives(table(spark, folder, "pages")), payloads=False).drop("payload", "key")
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability of every document, learned from four fifths of them."""
+    return score_texts(table(spark, folder, "documents"), held_out(5))
