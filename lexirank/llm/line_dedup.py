@@ -35,7 +35,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     by byte. The first one in the document with the smallest id stays. A null
     text becomes an empty one. Ids must be unique.
     """
-    chunked = _chunked(docs, id_col, text_col, divisor)
+    chunked = stage(_chunked(docs, id_col, text_col, divisor), "chunks")
     single = chunked.select("id", F.explode("chunks").alias("chunk")).select("id", "chunk.*").filter((F.col("lines") >= least_lines) & (F.trim("text") != ""))
     prints = [F.xxhash64("text").alias("one"), F.xxhash64("text", F.lit(1)).alias("two")]
     repeated = stage(single.groupBy("text").agg(F.min("id").alias("keep_id"), F.count("*").alias("copies")).filter("copies > 1").select(*prints, "keep_id"), "repeated")

@@ -14,5 +14,5 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     the columns they need.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
