@@ -1,0 +1,11 @@
+import os
+
+import pytest
+
+
+@pytest.fixture(scope="session")
+def tokenizer_path():
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        pytest.skip("TOKENIZER_DIR names the folder of tokenizer files")
+    return os.path.join(folder, "word_bpe_49k.json")
