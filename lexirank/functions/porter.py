@@ -22,20 +22,29 @@ _VOWELS = frozenset("aeiou")
 
 
 def _is_consonant(w: str, i: int) -> bool:
-    ch = w[i]
-    if ch in _VOWELS:
-        return False
-    if ch == "y":
-        return i == 0 or not _is_consonant(w, i - 1)
-    return True
+    """A ``y`` is a consonant unless it follows one, so a run of them alternates."""
+    if w[i] != "y":
+        return w[i] not in _VOWELS
+    start = i
+    while start and w[start - 1] == "y":
+        start -= 1
+    first = start == 0 or w[start - 1] in _VOWELS
+    return first == ((i - start) % 2 == 0)
+
+
+def _consonants(w: str, end: int):
+    """Whether each letter of ``w[:end]`` is a consonant, in one pass."""
+    before = False
+    for ch in w[:end]:
+        before = ch not in _VOWELS and not (ch == "y" and before)
+        yield before
 
 
 def _measure(w: str, end: int) -> int:
     """Number of vowel-consonant sequences in ``w[:end]``."""
     n = 0
     prev_vowel = False
-    for i in range(end):
-        cons = _is_consonant(w, i)
+    for cons in _consonants(w, end):
         if cons and prev_vowel:
             n += 1
         prev_vowel = not cons
@@ -43,7 +52,7 @@ def _measure(w: str, end: int) -> int:
 
 
 def _has_vowel(w: str, end: int) -> bool:
-    return any(not _is_consonant(w, i) for i in range(end))
+    return not all(_consonants(w, end))
 
 
 def _double_consonant(w: str, end: int) -> bool:
@@ -83,15 +92,8 @@ STEP4_SUFFIXES = (
 
 
 def _first_match(w: str, suffixes) -> str | None:
-    """The suffix the step acts on: rules are grouped by their next-to-last
-    letter and, within a group, tried in order."""
-    if len(w) < 2:
-        return None
-    key = w[-2]
-    for s in suffixes:
-        if len(s) >= 2 and s[-2] == key and w.endswith(s):
-            return s
-    return None
+    """The first suffix in the step's order that the word ends with."""
+    return next((s for s in suffixes if w.endswith(s)), None)
 
 
 def _step1ab(w: str) -> str:

@@ -16,10 +16,7 @@ from lexirank.operators.sections import kept_text_frame
 from lexirank.operators.stopwords import StopList
 from lexirank.operators.tokens import tokenize
 from lexirank.options import DEFAULT, IndexOptions
-from lexirank.session import materialize, materialize_by
-
-# Stem dictionaries up to this many words are broadcast to the token counts.
-MAX_BROADCAST_DICTIONARY = 2_000_000
+from lexirank.session import materialize_by
 
 
 def document_lines(docs: DataFrame, id_col: str, text_col: str, tagged: bool) -> DataFrame:
@@ -49,28 +46,17 @@ def token_counts(docs: DataFrame, stops: StopList | None, id_col: str = "file_na
 
 
 def term_counts(docs: DataFrame, stops: StopList | None, id_col: str = "file_name",
-                text_col: str = "body", options: IndexOptions = DEFAULT,
-                max_dictionary: int | None = None) -> DataFrame:
+                text_col: str = "body", options: IndexOptions = DEFAULT) -> DataFrame:
     """(id, term, cnt): occurrences of each stemmed term in each document.
 
-    Per-document token counts are stored bucketed by id and the distinct
-    vocabulary is stemmed once. When the dictionary's counted size is at most
-    ``max_dictionary`` it is broadcast: the join keeps the partitioning by
-    document, so the counts need no exchange at all. A larger vocabulary is
-    stemmed in place instead (the stem stage runs on the per-document rows),
-    and its output is re-partitioned by document id alone, so TF, lengths and
-    forward vectors downstream still need no further exchange.
+    Per-document token counts are stored bucketed by id, and each distinct word
+    is stemmed once, at any size. Spark broadcasts the dictionary if it is
+    small enough; the counts then keep their partitioning by document.
     """
-    limit = MAX_BROADCAST_DICTIONARY if max_dictionary is None else max_dictionary
     lowered = materialize_by(token_counts(docs, stops, id_col, text_col, options), id_col)
-    vocabulary = lowered.select("token").distinct()
-    if vocabulary.limit(limit + 1).count() <= limit:
-        dictionary = materialize(vocabulary.select("token", stem(F.col("token")).alias("term")))
-        return (lowered.join(F.broadcast(dictionary), "token")
-                .groupBy(id_col, "term")
-                .agg(F.sum("n").alias("cnt")))
-    return (lowered.select(id_col, stem(F.col("token")).alias("term"), "n")
-            .repartition(id_col)
+    dictionary = materialize_by(lowered.select("token").distinct()
+                                .select("token", stem(F.col("token")).alias("term")), "token")
+    return (lowered.join(dictionary, "token")
             .groupBy(id_col, "term")
             .agg(F.sum("n").alias("cnt")))
 

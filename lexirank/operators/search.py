@@ -94,7 +94,7 @@ def candidate_docs(lookup: DataFrame, id_col: str = "file_name", qid: str = "que
 
 def _safe_score(dot, qnorm, length):
     denom = qnorm * length
-    return F.when(denom > 0, dot / denom).otherwise(F.lit(0.0))
+    return F.when(denom > 0, F.least(dot / denom, F.lit(1.0))).otherwise(F.lit(0.0))
 
 
 def cosine_scores(lookup: DataFrame, qweights: DataFrame, lengths: DataFrame,

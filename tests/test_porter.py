@@ -46,3 +46,7 @@ def test_digits_and_accents_are_consonants():
 def test_ion_needs_s_or_t():
     assert stem_word("adoption") == "adopt"
     assert stem_word("champion") == "champion"
+
+
+def test_long_run_of_y():
+    assert stem_word("y" * 5000 + "ness") == "y" * 5000

@@ -92,6 +92,3 @@ def test_analysis_keeps_partitioning(spark):
     small = plan_text(term_counts(docs, StopList.from_words([]))).split("\n\n")[0]
     # Token counts are stored by document and the small dictionary is broadcast.
     assert shuffle_count(small) == 0 and "BroadcastHashJoin" in small, small
-    large = plan_text(term_counts(docs, StopList.from_words([]), max_dictionary=0)).split("\n\n")[0]
-    # Stemmed in place: one exchange by document after the Python stage.
-    assert shuffle_count(large) == 1 and "ArrowEvalPython" in large, large
