@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import os
 import random
 import re
 import zlib
@@ -26,6 +27,13 @@ from lexirank.llm.words import mix
 COLUMNS = "doc_id long, text string, lang string, source string, id string, size int, row int"
 
 
+@pytest.fixture(scope="module")
+def tokenizer_path():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR names the folder of tokenizer files")
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def prose(seed: int, count: int) -> str:
     draw = random.Random(seed)
     return " ".join("".join(draw.choice("abcdefghij") for _ in range(6)) for _ in range(count))
