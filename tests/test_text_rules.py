@@ -88,7 +88,7 @@ def test_stem_text_rewrite(spark):
 
 
 def test_analysis_keeps_partitioning(spark):
-    docs = _docs(spark, [("a", "<TEXT>\nwings wing flow\n</TEXT>")]).repartition("file_name")
+    docs = _docs(spark, [(f"a{i}", "<TEXT>\nwings wing flow\n</TEXT>") for i in range(500)]).repartition("file_name")
     small = plan_text(term_counts(docs, StopList.from_words([]))).split("\n\n")[0]
     # Token counts are stored by document and the small dictionary is broadcast.
     assert shuffle_count(small) == 0 and "BroadcastHashJoin" in small, small
