@@ -1,49 +1,51 @@
-"""Removes passages of several lines that repeat across documents.
+"""Removes passages of more than a number of words that repeat across documents.
 
-A document's lines are cut into chunks where a rolling hash over neighbouring
-lines says so. An inserted or removed line moves only the boundaries next to
-it, so a repeated passage falls into the same chunks wherever it stands.
+At every line a chunk opens, and it closes with the line that takes it over that
+number of words. A passage is thus cut alike wherever it stands, whatever lines
+surround it. A hash that rolls over the lines' hashes tells which chunks may
+repeat; only their texts are compared.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexirank.llm.storage import stage
 
 
-def _chunked(docs: DataFrame, id_col: str, text_col: str, divisor: int) -> DataFrame:
-    """id and chunks: an array of (first, lines, text) in order."""
-    lines = docs.select(F.col(id_col).alias("id"), F.split(F.coalesce(F.col(text_col).cast("string"), F.lit("")), "\n").alias("lines"))
-    hashed = lines.withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(line)))
-    rolling = F.zip_with("hashes", F.slice(F.concat("hashes", F.array(F.lit(0).cast("long"))), F.lit(2), F.size("hashes")), lambda one, other: F.xxhash64(one, other))
-    cut = hashed.withColumn("rolling", rolling)
-    last = F.size("lines")
-    ends = F.filter(F.transform("rolling", lambda value, at: F.when((F.pmod(value, F.lit(divisor)) == 0) | (at + 1 == last), at + 1)), lambda at: at.isNotNull())
-    bounded = cut.select("id", "lines", ends.alias("ends")).withColumn("starts", F.concat(F.array(F.lit(0)), "ends"))
-    pairs = F.filter(F.zip_with("starts", "ends", lambda start, end: F.struct(start.alias("start"), end.alias("end"))), lambda pair: pair["end"].isNotNull())
-    chunk = lambda pair: F.struct(pair["start"].alias("first"), (pair["end"] - pair["start"]).alias("lines"),
-                                  F.array_join(F.slice("lines", pair["start"] + 1, pair["end"] - pair["start"]), "\n").alias("text"))
-    return bounded.select("id", F.transform(pairs, chunk).alias("chunks"))
-
-
-def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", divisor: int = 3, least_lines: int = 2) -> DataFrame:
-    """One row per document: its id, text without repeated chunks, lines and removed_lines.
-
-    Chunks of at least ``least_lines`` lines are equal if their texts are, byte
-    by byte. The first one in the document with the smallest id stays. A null
-    text becomes an empty one. Ids must be unique.
+def _chunks(lines: DataFrame, words: int, *more) -> DataFrame:
+    """id, first, count and print of the chunk that opens at each line, and ``more`` columns over its lines.
+
+    Words are counted by the spaces between them; an empty line counts as one.
     """
-    chunked = stage(_chunked(docs, id_col, text_col, divisor), "chunks")
-    single = chunked.select("id", F.explode("chunks").alias("chunk")).select("id", "chunk.*").filter((F.col("lines") >= least_lines) & (F.trim("text") != ""))
-    prints = [F.xxhash64("text").alias("one"), F.xxhash64("text", F.lit(1)).alias("two")]
-    repeated = stage(single.groupBy("text").agg(F.min("id").alias("keep_id"), F.count("*").alias("copies")).filter("copies > 1").select(*prints, "keep_id"), "repeated")
-    places = single.select("id", "first", *prints).join(repeated, ["one", "two"]).groupBy("id", "one", "two", "keep_id").agg(F.collect_list("first").alias("places"))
-    dropped = F.when(F.col("id") == F.col("keep_id"), F.array_remove("places", F.array_min("places"))).otherwise(F.col("places"))
-    removed = places.select("id", F.explode(dropped).alias("first")).groupBy("id").agg(F.collect_list("first").alias("removed"))
-    joined = chunked.join(removed, "id", "left").withColumn("removed", F.coalesce("removed", F.array().cast("array<int>")))
-    kept = joined.withColumn("kept", F.filter("chunks", lambda chunk: ~F.array_contains("removed", chunk["first"])))
-    lines = lambda name: F.aggregate(name, F.lit(0), lambda total, chunk: total + chunk["lines"])
-    return kept.select(F.col("id").alias(id_col), F.array_join(F.transform("kept", lambda chunk: chunk["text"]), "\n").alias("text"),
-                       lines("chunks").alias("lines"), (lines("chunks") - lines("kept")).alias("removed_lines"))
+    line = lines.select("id", F.posexplode("lines").alias("first", "line")).withColumn("words", F.size(F.split("line", " ")).cast("long"))
+    needed = line.select("id", "first", "words", F.xxhash64("line").alias("hash"), *(["line"] if more else []))
+    before = F.sum("words").over(Window.partitionBy("id").orderBy("first")) - F.col("words")
+    chunk = Window.partitionBy("id").orderBy("before").rangeBetween(0, words)
+    opened = needed.withColumn("before", before).select(
+        "id", "first", F.sum("words").over(chunk).alias("words"), F.count("*").over(chunk).cast("int").alias("count"),
+        F.collect_list("hash").over(chunk).alias("hashes"), *(column.over(chunk).alias(name) for name, column in more))
+    return opened.filter(F.col("words") > words).select("id", "first", "count", F.xxhash64("hashes").alias("print"), *(name for name, _ in more))
+
+
+def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 50) -> DataFrame:
+    """One row per document: its id, text without repeated passages, lines and removed_lines.
+
+    A passage is a run of whole lines with more than ``words`` words. It stays in
+    the document with the smallest id that has it, as often as it stands there,
+    and goes from all others. A null text becomes an empty one. Ids must be unique.
+    """
+    lines = docs.select(F.col(id_col).alias("id"), F.split(F.coalesce(F.col(text_col).cast("string"), F.lit("")), "\n").alias("lines"))
+    prints = stage(_chunks(lines, words).select("id", "print"), "prints")
+    shared = stage(prints.groupBy("print").agg(F.min("id").alias("one"), F.max("id").alias("other")).filter("one != other").select("print"), "shared")
+    suspects = lines.join(prints.join(shared, "print", "left_semi").select("id").distinct(), "id", "left_semi")
+    texts = stage(_chunks(suspects, words, ("text", F.collect_list("line"))).join(shared, "print", "left_semi")
+                  .select("id", "first", "count", F.array_join("text", "\n").alias("text")), "passages")
+    keepers = texts.groupBy("text").agg(F.min("id").alias("keep_id")).select(F.sha2("text", 256).alias("digest"), "keep_id")
+    repeats = texts.select("id", "first", "count", F.sha2("text", 256).alias("digest")).join(keepers, "digest").filter("id != keep_id")
+    removed = repeats.select("id", F.explode(F.sequence("first", F.col("first") + F.col("count") - 1)).alias("at")).groupBy("id").agg(F.collect_set("at").alias("removed"))
+    every = F.sequence(F.lit(0), F.size("lines") - 1)
+    kept = lines.join(removed, "id", "left").withColumn("kept", F.when(F.col("removed").isNull(), every).otherwise(F.array_except(every, "removed")))
+    return kept.select(F.col("id").alias(id_col), F.array_join(F.transform("kept", lambda at: F.get("lines", at)), "\n").alias("text"),
+                       F.size("lines").alias("lines"), (F.size("lines") - F.size("kept")).alias("removed_lines"))

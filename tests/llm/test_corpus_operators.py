@@ -146,11 +146,23 @@ def test_repeated_passages(spark, none):
     found = {row.doc_id: row for row in remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found[0].text == rows[0][1] and found[3].text == "" and found[4].text == rows[4][1]
     for i in (1, 2):
-        assert found[i].removed_lines >= 10 and found[i].lines == 22
-        assert prose(100 + i, 9) in found[i].text and prose(200 + i, 9) in found[i].text
+        assert found[i].removed_lines == 20 and found[i].lines == 22
+        assert found[i].text == f"{prose(100 + i, 9)}\n{prose(200 + i, 9)}"
     assert remove_repeated_passages(none).count() == 0
 
 
+def test_short_passages_are_found_between_any_lines(spark):
+    two, one, few = f"{prose(1, 26)}\n{prose(2, 25)}", prose(3, 51), f"{prose(4, 25)}\n{prose(5, 25)}"
+    rows = [(10 * i + j, f"{prose(50 + i, 5 + i)}\n{text}\n{prose(1000 + 10 * i + j, 60)}") for j, text in enumerate((two, one, few)) for i in range(6)]
+    found = {row.doc_id: row for row in remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for number, text in rows:
+        passage = (two, one, few)[number % 10]
+        goes = number >= 10 and passage != few
+        assert (passage in found[number].text) != goes
+        assert found[number].removed_lines == (passage.count("\n") + 1 if goes else 0)
+        assert prose(1000 + number, 60) in found[number].text
+
+
 def test_archives(spark):
     page = "<p>" + "long enough " * 20
     rows = [(1, "http://b.example.com/x?y=1", page), (2, "https://a.example.com/", page), (3, None, None), (4, "no address", "short"), (5, "http://b.example.com/x?y=1", "short")]
