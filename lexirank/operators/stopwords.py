@@ -46,6 +46,11 @@ class StopList:
         if trim:
             stops = (stops.select(_trimmed(F.col("word")).alias("word"))
                      .filter(F.length("word") > 0).distinct())
+        return cls.from_table(stops, trim)
+
+    @classmethod
+    def from_table(cls, stops: DataFrame, trim: bool = False) -> "StopList":
+        """From distinct entries (word), trimmed already where ``trim`` is set."""
         sample = stops.limit(MAX_INLINE_STOP_WORDS + 1).collect()
         if len(sample) <= MAX_INLINE_STOP_WORDS:
             return cls(tuple(sorted(r.word for r in sample)), None, trim)

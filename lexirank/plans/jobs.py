@@ -8,6 +8,10 @@ tables write below the session's checkpoint folder.
 
 from __future__ import annotations
 
+import hashlib
+import logging
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,18 +19,19 @@ from lexirank.operators import approx, indexes, quality, search, similarity, wei
 from lexirank.operators.analysis import document_tokens, term_counts as count_terms, term_occurrences
 from lexirank.operators.sections import extract_sections as section_lines
 from lexirank.operators.stemming import stem_text_rewrite as rewrite_stemmed, stem_vocabulary as vocabulary
-from lexirank.operators.stopwords import StopList, load_stop_list as stop_table
+from lexirank.operators.stopwords import StopList
 from lexirank.operators.tokens import token_occurrences, tokenize
 from lexirank.operators.versions import current_files, landed_by, superseded_deliveries as superseded
 from lexirank.options import DEFAULT, NATURAL_LOG, IndexOptions
 from lexirank.plans import asof, storage
 from lexirank.plans.index import WeightedIndex, build_index, materialize
-from lexirank.session import materialize_by, scratch_path
+from lexirank.session import ensure_storage, materialize_by, scratch_path
 from lexirank.sources import sinks, tables
 
 DEFAULT_QUERY = "flutter onset of swept vanes at transonic speed"
 DEFAULT_SHARED_QUERY = "reon anhe antion"
 TOP_K = 10
+LOG = logging.getLogger(__name__)
 
 
 # ---------------------------------------------------------------- inputs
@@ -45,6 +50,20 @@ def file_index(spark: SparkSession, tables_dir: str, options: IndexOptions = DEF
     return build_index(corpus, stop_list(spark, tables_dir, options.trim_stops), options)
 
 
+def index_folder(spark: SparkSession, tables_dir: str, kind: str, options: IndexOptions = DEFAULT) -> str:
+    """The shared folder that belongs to the present files, stop list and options."""
+    name = tables.table_version(spark, tables_dir, "doc_files", "stop_lines") + options.to_json()
+    return os.path.join(ensure_storage(spark), f"{kind}-{hashlib.sha256(name.encode()).hexdigest()[:16]}")
+
+
+def stored_index(spark: SparkSession, tables_dir: str, path: str | None = None) -> storage.StoredIndex:
+    """The published index of the current files; it is built only if there is none yet."""
+    path = path or index_folder(spark, tables_dir, "index")
+    if storage.is_published(spark, path):
+        return storage.open_index(spark, path)
+    return storage.publish_index(file_index(spark, tables_dir), path)
+
+
 def shared_index(spark: SparkSession, tables_dir: str, options: IndexOptions = DEFAULT) -> WeightedIndex:
     docs = materialize_by(tables.read_documents(spark, tables_dir), "doc_id")
     return build_index(docs, stop_list(spark, tables_dir, options.trim_stops),
@@ -59,8 +78,8 @@ def ingest_doc_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_stop_list(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct stop entries exactly as stored."""
-    return stop_table(tables.read_stop_lines(spark, tables_dir))
+    """Distinct stop entries exactly as stored, read from the index that was built with them."""
+    return stored_index(spark, tables_dir).stops.to_frame(spark)
 
 
 def superseded_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,18 +177,22 @@ def doc_term_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return indexes.doc_term_vectors(index.postings, index.lengths)
 
 
-def build_weighted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return file_index(spark, tables_dir).postings_columns()
+def build_weighted_index(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Stores postings, IDF table, lengths, inverted index, N and stop list at ``path``; returns the postings."""
+    stored = storage.publish_index(file_index(spark, tables_dir), path or scratch_path(spark, "weighted-index"), inverted=True)
+    return stored.postings
 
 
 def build_index_trimmed_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
     return file_index(spark, tables_dir, DEFAULT.with_(trim_stops=True)).postings_columns()
 
 
-def build_count_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    counts = count_terms(current_corpus(spark, tables_dir), stop_list(spark, tables_dir),
-                         options=DEFAULT.with_(tokenizer="joined"))
-    return indexes.inverted_index(counts, "cnt")
+def build_count_index(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Stores the counts by term and the index made of them at ``path``, a new folder; returns the index."""
+    path = path or scratch_path(spark, "count-index")
+    term_doc_counts(spark, tables_dir).write.parquet(f"{path}/counts")
+    indexes.inverted_index(spark.read.parquet(f"{path}/counts"), "cnt").write.parquet(f"{path}/index")
+    return spark.read.parquet(f"{path}/index")
 
 
 # ---------------------------------------------------------------- search log
@@ -244,13 +267,76 @@ def cosine_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search.cosine_scores(lookup, search.query_weights(qterms, index.idf), index.lengths)
 
 
+def _text_terms(spark: SparkSession, text: str | None, stops: StopList | None) -> list[str]:
+    one = spark.createDataFrame([(0, text)], "query_id bigint, text string")
+    return [row.term for row in search.query_terms(one, stops).collect()]
+
+
 def search_one_query(spark: SparkSession, tables_dir: str, text: str = DEFAULT_QUERY) -> DataFrame:
-    index = file_index(spark, tables_dir)
+    """The ten best files for one text. Only the stored index's buckets that hold its terms are read."""
+    index = stored_index(spark, tables_dir)
+    asked = F.col("term").isin(_text_terms(spark, text, index.stops))
     one = spark.createDataFrame([(0, text)], "query_id bigint, text string")
-    hits = search.search(one, index.stops, index.idf, index.postings, index.lengths, TOP_K)
+    hits = search.search(one, index.stops, index.idf.filter(asked), index.postings.filter(asked), index.lengths, TOP_K)
     return hits.select("rank", "file_name", "score").orderBy("rank")
 
 
+def look_up_words(spark: SparkSession, tables_dir: str, text: str | None = DEFAULT_QUERY) -> DataFrame:
+    """All stored postings of a text's words, stop words included."""
+    found = stored_index(spark, tables_dir).postings.filter(F.col("term").isin(_text_terms(spark, text, None)))
+    return found.select("term", "file_name", "cnt", "weight")
+
+
+def search_log_by_signature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct analyzed queries with how often each was asked and its best files.
+
+    The signature has a query's terms in order, each as often as the query has it.
+    """
+    index = stored_index(spark, tables_dir)
+    requests = _requests(spark, tables_dir).dropDuplicates(["query_id"])
+    repeated = F.flatten(F.array_sort(F.collect_list(F.array_repeat("term", F.col("qcnt").cast("int")))))
+    written = search.query_terms(requests, index.stops).groupBy("query_id").agg(F.array_join(repeated, " ").alias("signature"))
+    asked = materialize(requests.select("query_id").join(written, "query_id", "left")
+                        .groupBy(F.coalesce("signature", F.lit("")).alias("signature"))
+                        .agg(F.count("*").alias("asked"), F.min("query_id").alias("query_id")))
+    hits = search.search(requests.join(asked.select("query_id"), "query_id", "left_semi"), index.stops, index.idf, index.postings, index.lengths, TOP_K)
+    lists = hits.groupBy("query_id").agg(F.array_sort(F.collect_list(F.struct("rank", "file_name", "score"))).alias("hits"))
+    none = F.array().cast("array<struct<rank:int,file_name:string,score:double>>")
+    return asked.join(lists, "query_id", "left").select("signature", "asked", F.coalesce("hits", none).alias("hits"))
+
+
+def alert_new_hits(spark: SparkSession, tables_dir: str, as_of: str = "2026-04-01T00:00:00Z") -> DataFrame:
+    """Today's hits of the search log that were not among the same search's hits at ``as_of``."""
+    landed = landed_by(tables.read_doc_files(spark, tables_dir), as_of)
+    then = build_index(materialize_by(current_files(landed), "file_name"), stop_list(spark, tables_dir))
+    before = search.search(_requests(spark, tables_dir), then.stops, then.idf, then.postings, then.lengths, TOP_K)
+    return answer_search_log(spark, tables_dir).join(before.select("query_id", "file_name"), ["query_id", "file_name"], "left_anti").select(
+        "query_id", "rank", "file_name", "score")
+
+
+# ---------------------------------------------------------------- search quality
+
+def _judged(spark: SparkSession, tables_dir: str, hits: DataFrame) -> DataFrame:
+    return quality.search_quality(hits, tables.read_relevance_judgments(spark, tables_dir), TOP_K)
+
+
+def evaluate_search_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision, recall and average precision of every judged search; their means go to the log."""
+    measured = materialize(_judged(spark, tables_dir, answer_search_log(spark, tables_dir)))
+    means = measured.agg(*(F.avg(name).alias(name) for name in ("precision", "recall", "average_precision"))).first()
+    LOG.warning("means over all judged searches: %s", means.asDict())
+    return measured
+
+
+def pruned_search_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: the judged searches, and the mean recall of the exact and of the pruned search."""
+    exact = _judged(spark, tables_dir, answer_search_log(spark, tables_dir)).agg(
+        F.count("*").alias("judged_queries"), F.avg("recall").alias("exact_recall"))
+    pruned = _judged(spark, tables_dir, approx_top_k_search(spark, tables_dir)).agg(F.avg("recall").alias("pruned_recall"))
+    both = exact.unionByName(pruned, allowMissingColumns=True)
+    return both.agg(*(F.max(name).alias(name) for name in ("judged_queries", "exact_recall", "pruned_recall")))
+
+
 # ---------------------------------------------------------------- shared documents
 
 def index_shared_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -321,23 +407,35 @@ def publish_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.idf
 
 
-def resume_index_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The weighted index built in stages that a restarted build picks up."""
-    corpus = current_corpus(spark, tables_dir)
-    return storage.resumable_build(corpus, stop_list(spark, tables_dir), scratch_path(spark, "staged-build"),
-                                   DEFAULT)
+def resume_index_build(spark: SparkSession, tables_dir: str, path: str | None = None, stop_after: str | None = None) -> DataFrame | None:
+    """The weighted index built in stages that a restarted build picks up.
+
+    The stages' folder belongs to the present input, so changed files or stop
+    entries start a new build.
+    """
+    corpus = current_files(tables.read_doc_files(spark, tables_dir))
+    return storage.resumable_build(corpus, stop_list(spark, tables_dir), path or index_folder(spark, tables_dir, "staged-build"),
+                                   DEFAULT, stop_after=stop_after)
 
 
 # An instant in UTC, whatever the session time zone.
 DEFAULT_CUTOFF = "2026-04-01T00:00:00Z"
 
 
-def incremental_index_merge(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    """Index of deliveries before the cutoff, with later deliveries merged in."""
+def withdraw_collection(spark: SparkSession, tables_dir: str, collection: str = "wind-tunnel-notes", path: str | None = None) -> DataFrame:
+    """Stores the index of all current files, then the one without a collection's files; returns its postings."""
+    path = path or scratch_path(spark, "reduced-index")
+    corpus = current_corpus(spark, tables_dir)
+    stored = storage.publish_index(build_index(corpus, stop_list(spark, tables_dir)), path)
+    return storage.withdraw_documents(stored, corpus.filter(F.col("collection") == collection).select("file_name"), path).postings
+
+
+def incremental_index_merge(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF, path: str | None = None) -> DataFrame:
+    """Stores the index of deliveries before the cutoff, then the one with later deliveries merged in."""
     index = storage.incremental_index(tables.read_doc_files(spark, tables_dir), cutoff,
                                       stop_list(spark, tables_dir), DEFAULT,
-                                      scratch_path(spark, "incremental-index"))
-    return index.postings_columns()
+                                      path or scratch_path(spark, "incremental-index"))
+    return index.postings
 
 
 def index_as_of_landing_time(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_CUTOFF) -> DataFrame:

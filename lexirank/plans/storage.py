@@ -1,38 +1,43 @@
 """Durable indexes: publishing, reopening, resumable and incremental builds.
 
-A published index is a folder holding
+Each publication to a folder adds a version, so searches go on reading the one
+they opened. A version holds
 
 * ``postings``  bucketed and sorted by term (searches read by term),
 * ``idf``       bucketed by term with the same bucket count, so the two join
                 without a shuffle,
 * ``lengths``   bucketed by document id,
 * ``current``   term counts per document, bucketed by id (for merges),
-* ``stops``     the stop list the documents were analyzed with,
-* ``manifest``  N, the id column and the analysis options, as one JSON line.
+* ``inverted``  one row per term with all its postings, if asked for,
+* ``stops``     the stop list the documents were analyzed with.
 
-All writes go through Spark, so the folder can be on any shared file system.
+The folder's ``manifest`` gets a line once a version is complete: N, the id
+column, the analysis options and the version's name. All writes go through
+Spark, so the folder can be on any shared file system.
 """
 
 from __future__ import annotations
 
-import json
 import re
+import time
 import uuid
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexirank.operators import weighting
+from lexirank.operators import indexes, weighting
 from lexirank.operators.analysis import term_counts
 from lexirank.operators.stopwords import StopList
 from lexirank.operators.versions import current_files
 from lexirank.options import IndexOptions
-from lexirank.plans.index import WeightedIndex, materialize, weigh_counts
+from lexirank.plans.index import WeightedIndex, build_index, materialize, weigh_counts
 from lexirank.session import materialize_by
-from lexirank.sources.sinks import is_complete, read_text_value, store_bucketed, write_text_value
+from lexirank.sources.sinks import add_note, read_notes, store_bucketed
 
-DEFAULT_BUCKETS = 8
+LEAST_BUCKETS = 8
+POSTINGS_PER_BUCKET = 5_000_000
 
 
 def _table_name(path: str, part: str) -> str:
@@ -52,20 +57,28 @@ class StoredIndex:
     postings: DataFrame
     idf: DataFrame
     lengths: DataFrame
+    counts: DataFrame
 
 
-def publish_index(index: WeightedIndex, path: str, buckets: int = DEFAULT_BUCKETS) -> StoredIndex:
-    """Writes postings, IDF, lengths, counts, stop list and manifest; returns the reopened index."""
+def publish_index(index: WeightedIndex, path: str, buckets: int | None = None, inverted: bool = False) -> StoredIndex:
+    """Adds a version with all tables of the index at ``path`` and returns it reopened.
+
+    By default the number of buckets grows with that of the postings.
+    """
     spark = index.postings.sparkSession
     idc = index.id_col
-    store_bucketed(index.postings_columns(), _table_name(path, "postings"), f"{path}/postings", "term", buckets)
-    store_bucketed(index.idf, _table_name(path, "idf"), f"{path}/idf", "term", buckets)
-    store_bucketed(index.lengths, _table_name(path, "lengths"), f"{path}/lengths", idc, buckets)
-    store_bucketed(index.counts, _table_name(path, "current"), f"{path}/current", idc, buckets)
-    index.stops.to_frame(spark).write.mode("overwrite").parquet(f"{path}/stops")
-    manifest = {"n_docs": index.n_docs, "id_col": idc, "buckets": buckets,
-                "options": json.loads(index.options.to_json()), "trim": index.stops.trim}
-    write_text_value(spark, json.dumps(manifest, sort_keys=True), f"{path}/manifest")
+    buckets = buckets or max(LEAST_BUCKETS, -(-index.postings.count() // POSTINGS_PER_BUCKET))
+    version = f"version-{uuid.uuid4().hex[:12]}"
+    folder = f"{path}/{version}"
+    postings = store_bucketed(index.postings_columns(), _table_name(path, "postings"), f"{folder}/postings", "term", buckets)
+    store_bucketed(index.idf, _table_name(path, "idf"), f"{folder}/idf", "term", buckets)
+    store_bucketed(index.lengths, _table_name(path, "lengths"), f"{folder}/lengths", idc, buckets)
+    store_bucketed(index.counts, _table_name(path, "current"), f"{folder}/current", idc, buckets)
+    if inverted:
+        indexes.inverted_index(postings, id_col=idc).write.parquet(f"{folder}/inverted")
+    index.stops.to_frame(spark).write.parquet(f"{folder}/stops")
+    add_note(spark, {"version": version, "published": time.time_ns(), "n_docs": index.n_docs, "id_col": idc, "buckets": buckets,
+                     "options": asdict(index.options), "trim": index.stops.trim}, f"{path}/manifest")
     return open_index(spark, path)
 
 
@@ -80,16 +93,18 @@ def _open_bucketed(spark: SparkSession, path: str, part: str, key: str, buckets:
     return spark.table(name)
 
 
+def is_published(spark: SparkSession, path: str) -> bool:
+    return bool(read_notes(spark, f"{path}/manifest"))
+
+
 def open_index(spark: SparkSession, path: str) -> StoredIndex:
-    manifest = json.loads(read_text_value(spark, f"{path}/manifest"))
-    idc, buckets = manifest["id_col"], manifest["buckets"]
-    options = IndexOptions(**manifest["options"])
-    words = [r.word for r in spark.read.parquet(f"{path}/stops").collect()]
-    stops = StopList(tuple(sorted(words)), None, manifest["trim"])
-    return StoredIndex(path, idc, manifest["n_docs"], options, stops,
-                       _open_bucketed(spark, path, "postings", "term", buckets),
-                       _open_bucketed(spark, path, "idf", "term", buckets),
-                       _open_bucketed(spark, path, "lengths", idc, buckets))
+    """The latest complete version at ``path``."""
+    manifest = max(read_notes(spark, f"{path}/manifest"), key=lambda note: note["published"])
+    idc, buckets, folder = manifest["id_col"], manifest["buckets"], f"{path}/{manifest['version']}"
+    stops = StopList.from_table(spark.read.schema("word string").parquet(f"{folder}/stops"), manifest["trim"])
+    return StoredIndex(folder, idc, manifest["n_docs"], IndexOptions(**manifest["options"]), stops,
+                       *(_open_bucketed(spark, folder, part, key, buckets)
+                         for part, key in (("postings", "term"), ("idf", "term"), ("lengths", idc), ("current", idc))))
 
 
 # ---------------------------------------------------------------- resumable build
@@ -99,78 +114,64 @@ def resumable_build(docs: DataFrame, stops: StopList, path: str, options: IndexO
                     stop_after: str | None = None) -> DataFrame | None:
     """Builds the postings in stages saved under ``path``.
 
-    A stage whose folder carries Spark's commit marker is read back instead of
-    recomputed; an unfinished stage is overwritten. ``stop_after`` ends the run
-    after that stage (an interrupted build). Returns the postings.
+    Each stage is written to a new folder, which ``finished`` names once it is
+    complete; a later run reads it back instead of computing it again. Use one
+    path for one input, stop list and set of options. ``stop_after`` ends the
+    run after that stage (an interrupted build). Returns the postings.
     """
     spark = docs.sparkSession
+    finished = {note["stage"]: note["folder"] for note in read_notes(spark, f"{path}/finished")}
 
-    def stage(name: str, compute) -> DataFrame:
-        target = f"{path}/{name}"
-        if not is_complete(spark, target):
-            compute().write.mode("overwrite").parquet(target)
-        return spark.read.parquet(target)
+    def stage(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        if name not in finished:
+            finished[name] = f"{name}-{uuid.uuid4().hex[:12]}"
+            compute().write.parquet(f"{path}/{finished[name]}")
+            add_note(spark, {"stage": name, "folder": finished[name]}, f"{path}/finished")
+        return spark.read.parquet(f"{path}/{finished[name]}")
 
-    n_path = f"{path}/n_docs"
-    if not is_complete(spark, n_path):
-        write_text_value(spark, str(docs.count()), n_path)
-    n_docs = int(read_text_value(spark, n_path))
+    n_docs = stage("n_docs", lambda: docs.agg(F.count("*").alias("n"))).first().n
     counts = stage("term_counts", lambda: term_counts(docs, stops, id_col, text_col, options))
     if stop_after == "term_counts":
         return None
     tf = stage("tf", lambda: weighting.tf_max_norm(counts.repartition(id_col), id_col))
     if stop_after == "tf":
         return None
-    idf = weighting.idf_table(weighting.doc_frequency(counts), n_docs, options)
-    postings = stage("postings", lambda: weighting.tfidf(tf, materialize(idf), None)
-                     .select(id_col, "term", "cnt", "tf", "idf", "weight"))
-    return postings
+    return stage("postings", lambda: weighting.tfidf(
+        tf, materialize(weighting.idf_table(weighting.doc_frequency(counts), n_docs, options)), None)
+        .select(id_col, "term", "cnt", "tf", "idf", "weight"))
 
 
-# ---------------------------------------------------------------- incremental merge
+# ---------------------------------------------------------------- changes to a stored index
 
-def current_versions(deliveries: DataFrame) -> DataFrame:
-    return current_files(deliveries).select("file_name", "written_at", "body")
-
-
-def merge_deliveries(base_versions: DataFrame, base_counts: DataFrame, later: DataFrame,
-                     stops: StopList, options: IndexOptions) -> tuple[DataFrame, DataFrame]:
-    """Upserts later deliveries into stored versions and term counts, by file_name.
+def merge_deliveries(stored: StoredIndex, versions: DataFrame, later: DataFrame) -> tuple[WeightedIndex, DataFrame]:
+    """The index with later deliveries upserted by file_name, and the versions (file_name, written_at) it then holds.
 
     Only files whose newest later version is newer than the stored one are
     analyzed again; every other file keeps its stored counts.
     """
-    incoming = current_versions(later).withColumnRenamed("written_at", "new_written_at") \
-        .withColumnRenamed("body", "new_body")
-    joined = base_versions.join(incoming, "file_name", "full_outer")
-    newer = F.col("new_written_at").isNotNull() & (
-        F.col("written_at").isNull() | (F.col("new_written_at") > F.col("written_at")))
-    changed = materialize(joined.filter(newer)
-                          .select("file_name", F.col("new_written_at").alias("written_at"),
-                                  F.col("new_body").alias("body")))
-    kept_versions = base_versions.join(changed.select("file_name"), "file_name", "left_anti")
-    versions = kept_versions.unionByName(changed)
-    kept_counts = base_counts.join(changed.select("file_name"), "file_name", "left_anti")
-    fresh_counts = term_counts(changed, stops, "file_name", "body", options)
-    return versions, kept_counts.unionByName(fresh_counts)
+    incoming = current_files(later).select("file_name", "written_at", "body")
+    before = versions.select("file_name", F.col("written_at").alias("stored_at"))
+    changed = materialize(incoming.join(before, "file_name", "left")
+                          .filter(F.col("stored_at").isNull() | (F.col("written_at") > F.col("stored_at"))).drop("stored_at"))
+    names = changed.select("file_name")
+    merged = materialize(versions.join(names, "file_name", "left_anti").unionByName(changed.drop("body")))
+    counts = stored.counts.join(names, "file_name", "left_anti").unionByName(
+        term_counts(changed, stored.stops, "file_name", "body", stored.options))
+    return weigh_counts(materialize_by(counts, "file_name"), merged.count(), stored.stops, stored.options, "file_name"), merged
 
 
 def incremental_index(deliveries: DataFrame, cutoff, stops: StopList, options: IndexOptions,
-                      path: str) -> WeightedIndex:
-    """Index of deliveries before ``cutoff`` stored at ``path``, then later ones merged in."""
-    spark = deliveries.sparkSession
+                      path: str) -> StoredIndex:
+    """Publishes the index of deliveries before ``cutoff`` at ``path``, then a version with the later ones merged in."""
     bound = F.lit(cutoff).cast("timestamp")
-    early = deliveries.filter(F.col("landed_at") < bound)
-    later = deliveries.filter(F.col("landed_at") >= bound)
-    base_versions = current_versions(early)
-    base_versions.write.mode("overwrite").parquet(f"{path}/base/versions")
-    term_counts(base_versions, stops, "file_name", "body", options) \
-        .write.mode("overwrite").parquet(f"{path}/base/counts")
-    versions, counts = merge_deliveries(spark.read.parquet(f"{path}/base/versions"),
-                                        spark.read.parquet(f"{path}/base/counts"),
-                                        later, stops, options)
-    versions.write.mode("overwrite").parquet(f"{path}/merged/versions")
-    counts.repartition("file_name").write.mode("overwrite").parquet(f"{path}/merged/counts")
-    n_docs = spark.read.parquet(f"{path}/merged/versions").count()
-    merged = materialize_by(spark.read.parquet(f"{path}/merged/counts"), "file_name")
-    return weigh_counts(merged, n_docs, stops, options, "file_name")
+    early = materialize_by(current_files(deliveries.filter(F.col("landed_at") < bound)), "file_name")
+    stored = publish_index(build_index(early, stops, options), path)
+    merged, _ = merge_deliveries(stored, early.select("file_name", "written_at"), deliveries.filter(F.col("landed_at") >= bound))
+    return publish_index(merged, path)
+
+
+def withdraw_documents(stored: StoredIndex, names: DataFrame, path: str) -> StoredIndex:
+    """Publishes at ``path`` the index without some of its documents, each of which has one row in ``names``."""
+    counts = stored.counts.join(names, stored.id_col, "left_anti")
+    left = weigh_counts(materialize_by(counts, stored.id_col), stored.n_docs - names.count(), stored.stops, stored.options, stored.id_col)
+    return publish_index(left, path)

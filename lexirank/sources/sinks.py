@@ -7,6 +7,8 @@ cast of a double to string produces.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,27 +53,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """A folder written by a committed Spark job carries a _SUCCESS marker."""
-    return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
-
-
-def write_text_value(spark: SparkSession, text: str, path: str) -> None:
-    """A small text document (one line) written through Spark, so any file system works."""
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+def add_note(spark: SparkSession, note: dict, path: str) -> None:
+    """Adds a small record to the folder of notes at ``path``; earlier ones stay."""
+    spark.createDataFrame([(json.dumps(note, sort_keys=True),)], "value string").coalesce(1).write.mode("append").text(path)
 
 
-def read_text_value(spark: SparkSession, path: str) -> str:
-    return spark.read.text(path).first()["value"]
+def read_notes(spark: SparkSession, path: str) -> list[dict]:
+    """The records added at ``path``, in no particular order; none if there is no such folder."""
+    if not path_exists(spark, path):
+        return []
+    return [json.loads(row.value) for row in spark.read.schema("value string").text(path).collect()]
 
 
 def store_bucketed(df: DataFrame, table: str, path: str, key: str, buckets: int) -> DataFrame:
-    """Writes ``df`` as a table bucketed and sorted by ``key`` at ``path`` and reopens it.
+    """Writes ``df`` as a table bucketed and sorted by ``key`` at ``path``, a new folder, and reopens it.
 
     Readers joining or grouping on ``key`` with the same bucket count skip the
     shuffle, and a filter on ``key`` reads only the matching bucket.
     """
     spark = df.sparkSession
-    (df.write.mode("overwrite").bucketBy(buckets, key).sortBy(key)
+    (df.write.bucketBy(buckets, key).sortBy(key)
      .option("path", path).saveAsTable(table))
     return spark.table(table)

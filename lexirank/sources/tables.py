@@ -6,9 +6,11 @@ of silently changing types.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DOC_FILES_SCHEMA = T.StructType([
@@ -30,6 +32,12 @@ STOP_LINES_SCHEMA = T.StructType([
     T.StructField("entry", T.StringType(), False),
 ])
 
+RELEVANCE_JUDGMENTS_SCHEMA = T.StructType([
+    T.StructField("query_id", T.LongType(), False),
+    T.StructField("file_name", T.StringType(), False),
+    T.StructField("relevant", T.BooleanType(), True),
+])
+
 DOCUMENTS_SCHEMA = T.StructType([
     T.StructField("doc_id", T.LongType(), False),
     T.StructField("text", T.StringType(), True),
@@ -72,3 +80,18 @@ def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items (item_id, text), each a long query."""
     return read_table(spark, table_path(tables_dir, "benchmark"), BENCHMARK_SCHEMA)
+
+
+def read_relevance_judgments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readers' verdicts on pairs of a search and a file, repeats included."""
+    return read_table(spark, table_path(tables_dir, "relevance_judgments"), RELEVANCE_JUDGMENTS_SCHEMA)
+
+
+def table_version(spark: SparkSession, tables_dir: str, *names: str) -> str:
+    """A name for the present content of some tables: it changes with the files' paths, sizes or times."""
+    parts = []
+    for name in names:
+        files = spark.read.parquet(table_path(tables_dir, name)).select(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        parts.append(files.agg(F.bit_xor(F.xxhash64(*files.columns)).alias("files")).first().files)
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:16]
