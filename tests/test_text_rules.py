@@ -2,11 +2,13 @@
 
 from planning import plan_text, shuffle_count
 from lexirank.operators.analysis import term_counts
+from lexirank.operators.search import search
 from lexirank.operators.sections import extract_sections, section_problems
 from lexirank.operators.stemming import stem_text_rewrite
 from lexirank.operators.stopwords import StopList
 from lexirank.operators.tokens import token_occurrences, tokenize
-from lexirank.options import DEFAULT
+from lexirank.options import DEFAULT, IndexOptions
+from lexirank.plans.index import build_index
 
 
 def _docs(spark, rows):
@@ -92,3 +94,13 @@ def test_analysis_keeps_partitioning(spark):
     small = plan_text(term_counts(docs, StopList.from_words([]))).split("\n\n")[0]
     # Token counts are stored by document and the small dictionary is broadcast.
     assert shuffle_count(small) == 0 and "BroadcastHashJoin" in small, small
+
+
+def test_a_file_equal_to_its_query_scores_one_at_most(spark):
+    texts = [(f"f{i}", " ".join(f"word{(i * j) % 23}" for j in range(1, 9))) for i in range(1, 21)]
+    docs = spark.createDataFrame(texts, "file_name string, body string")
+    options = IndexOptions(tagged=False, query_tf="exact")
+    index = build_index(docs, StopList.from_words([]), options)
+    queries = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "query_id long, text string")
+    scores = [row.score for row in search(queries, index.stops, index.idf, index.postings, index.lengths, 10, options).collect()]
+    assert max(scores) <= 1 and max(scores) > 1 - 1e-9
