@@ -21,10 +21,7 @@ from lexirank.functions.text import stem
 from lexirank.operators.stopwords import StopList
 from lexirank.operators.tokens import token_array
 from lexirank.options import DEFAULT, IndexOptions
-from lexirank.session import broadcast_if_small, materialize
-
-# Query-side tables up to this many rows are broadcast to the postings.
-MAX_BROADCAST_QUERY_ROWS = 2_000_000
+from lexirank.session import materialize
 
 SCORE_DECIMALS = 9
 
@@ -77,11 +74,11 @@ def postings_lookup(qterms: DataFrame, postings: DataFrame, id_col: str = "file_
                     qid: str = "query_id") -> DataFrame:
     """(qid, term, id, weight): postings of each known query term, zeros included.
 
-    The query side is broadcast when its counted size is small, so the
-    postings are not shuffled for a batch of queries.
+    The query side is written first, so that Spark knows its size: a batch of
+    queries is broadcast, and the postings are not shuffled.
     """
-    terms = broadcast_if_small(materialize(qterms.select(qid, "term")), MAX_BROADCAST_QUERY_ROWS)
-    return (terms.join(postings.select("term", id_col, "weight"), "term")
+    return (materialize(qterms.select(qid, "term"))
+            .join(postings.select("term", id_col, "weight"), "term")
             .select(qid, "term", id_col, "weight"))
 
 
@@ -137,43 +134,40 @@ def top_k_by_signature(sig_weights: DataFrame, postings: DataFrame, lengths: Dat
     Only terms with nonzero query weight and nonzero document weight can give a
     positive score, so the join that computes scores skips every zero-weight
     posting, in particular the long posting lists of terms found in more than
-    half of the documents (idf 0). When a signature has fewer than k positive
-    hits, the rest are the candidates with the smallest ids, all scoring 0 at 9
-    decimals. Those come exactly from each term's 2k smallest ids: with fewer
+    half of the documents (idf 0). Scores are ranked at once, and only the best
+    k are written. When a signature has fewer than k positive hits, the rest are
+    the candidates with the smallest ids; they score 0 at 9 decimals, and get 0. Those come exactly from each term's 2k smallest ids: with fewer
     than k positive hits, the j-th smallest remaining candidate (j <= k) is
     preceded in its own posting list by fewer than 2k ids. Only signatures
-    short of k positive hits take part in that fill.
+    short of k positive hits take part in that fill, and only their terms'
+    postings are read for it.
     """
     sw = sig_weights.select("sig", "term", "qweight", "qnorm")
     live = postings.filter(F.col("weight") != 0).select("term", id_col, "weight")
-    weighted = broadcast_if_small(sw.filter(F.col("qweight") != 0), MAX_BROADCAST_QUERY_ROWS)
-    dots = (weighted.join(live, "term")
+    dots = (sw.filter(F.col("qweight") != 0).join(live, "term")
             .groupBy("sig", id_col)
             .agg(F.sum(F.col("qweight") * F.col("weight")).alias("dot"),
                  F.first("qnorm").alias("qnorm")))
-    scored = materialize(dots.join(lengths, id_col)
-                         .select("sig", id_col,
-                                 _safe_score(F.col("dot"), F.col("qnorm"), F.col("length")).alias("score")))
-    positive = scored.filter(F.round("score", SCORE_DECIMALS) > 0)
-    full = positive.groupBy("sig").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= k).select("sig")
+    scored = dots.join(lengths, id_col).select(
+        "sig", id_col, _safe_score(F.col("dot"), F.col("qnorm"), F.col("length")).alias("score"))
+    positive = materialize(rank_hits(scored.filter(F.round("score", SCORE_DECIMALS) > 0), k, id_col, "sig"))
+    full = positive.filter(F.col("rank") == k).select("sig")
     short_terms = materialize(sw.select("sig", "term").join(full, "sig", "left_anti"))
     if short_terms.isEmpty():
-        return rank_hits(positive, k, id_col, "sig")
-    heads = posting_heads(postings, 2 * k, id_col)
+        return positive
+    heads = posting_heads(postings.join(short_terms.select("term").distinct(), "term", "left_semi"), 2 * k, id_col)
     fill = (short_terms.join(heads, "term")
             .select("sig", id_col).distinct()
             .join(positive.select("sig", id_col), ["sig", id_col], "left_anti")
-            .join(scored, ["sig", id_col], "left")
-            .select("sig", id_col, F.coalesce(F.col("score"), F.lit(0.0)).alias("score")))
-    return rank_hits(positive.unionByName(fill), k, id_col, "sig")
+            .withColumn("score", F.lit(0.0)))
+    return rank_hits(positive.drop("rank").unionByName(fill), k, id_col, "sig")
 
 
 def explain_hits(hits: DataFrame, qterms: DataFrame, postings: DataFrame, id_col: str = "file_name",
                  qid: str = "query_id") -> DataFrame:
     """(qid, rank, id, term, weight): each hit's query terms that the document holds, with weights."""
     wanted = materialize(hits.join(qterms.select(qid, "term"), qid))
-    return (broadcast_if_small(wanted, MAX_BROADCAST_QUERY_ROWS)
-            .join(postings.select(id_col, "term", "weight"), [id_col, "term"])
+    return (wanted.join(postings.select(id_col, "term", "weight"), [id_col, "term"])
             .select(qid, "rank", id_col, "term", "weight"))
 
 

@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 
 from lexirank.options import DEFAULT, IndexOptions
 
-# Above this many terms the IDF table is joined by shuffle instead of broadcast.
-MAX_BROADCAST_TERMS = 2_000_000
-
 
 def tf_max_norm(counts: DataFrame, id_col: str = "file_name") -> DataFrame:
     """Adds tf = cnt / largest cnt of the document (a per-document window)."""
@@ -52,46 +49,14 @@ def idf_table(df_table: DataFrame, n_docs: int, options: IndexOptions = DEFAULT)
     return df_table.select("term", "df", idf.alias("idf"))
 
 
-def frequent_term_cutoff(idf: DataFrame, max_terms: int) -> int:
-    """Smallest df such that at most ``max_terms`` terms have a df at or above it.
-
-    Reads the histogram of document frequencies (one row per distinct df,
-    which is bounded by the number of documents and in practice far smaller).
-    """
-    histogram = sorted(((r.df, r.n) for r in idf.groupBy("df").agg(F.count(F.lit(1)).alias("n")).collect()),
-                       reverse=True)
-    cut, kept = None, 0
-    for df_value, n in histogram:
-        if kept + n > max_terms:
-            break
-        kept += n
-        cut = df_value
-    return cut if cut is not None else histogram[0][0] + 1 if histogram else 1
-
-
-def tfidf(tf: DataFrame, idf: DataFrame, n_terms: int | None = None,
-          max_broadcast_terms: int | None = None) -> DataFrame:
+def tfidf(tf: DataFrame, idf: DataFrame) -> DataFrame:
     """Adds idf and weight = tf * idf to each (document, term).
 
-    When the IDF table is known to be small (``n_terms`` counted on the
-    materialized table) it is broadcast: the postings keep their partitioning
-    by document and document lengths need no shuffle. A larger table is split
-    by document frequency: the IDF of the most frequent terms, which carry most
-    postings, is still broadcast, and only the postings of the remaining rare
-    terms are shuffled to meet theirs.
+    Spark broadcasts an IDF table that is small enough: the postings then keep
+    their partitioning by document. A larger one is joined by a shuffle on the
+    term, and adaptive execution splits the partitions of frequent terms.
     """
-    limit = MAX_BROADCAST_TERMS if max_broadcast_terms is None else max_broadcast_terms
-    side = idf.select("term", "df", "idf")
-    if n_terms is not None and n_terms <= limit:
-        return tf.join(F.broadcast(side.drop("df")), "term").withColumn("weight", F.col("tf") * F.col("idf"))
-    if n_terms is None:
-        return tf.join(side.drop("df"), "term").withColumn("weight", F.col("tf") * F.col("idf"))
-    cut = frequent_term_cutoff(side, limit)
-    frequent = F.broadcast(side.filter(F.col("df") >= cut).drop("df"))
-    rare = side.filter(F.col("df") < cut).drop("df")
-    common_part = tf.join(frequent, "term")
-    rare_part = tf.join(frequent.select("term"), "term", "left_anti").join(rare, "term")
-    return common_part.unionByName(rare_part).withColumn("weight", F.col("tf") * F.col("idf"))
+    return tf.join(idf.select("term", "idf"), "term").withColumn("weight", F.col("tf") * F.col("idf"))
 
 
 def doc_lengths(postings: DataFrame, id_col: str = "file_name") -> DataFrame:

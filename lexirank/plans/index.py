@@ -28,7 +28,6 @@ class WeightedIndex:
     n_docs: int
     counts: DataFrame      # (id, term, cnt)
     idf: DataFrame         # (term, df, idf)
-    n_terms: int
     postings: DataFrame    # (id, term, cnt, tf, idf, weight)
     stops: StopList
     options: IndexOptions
@@ -45,10 +44,9 @@ def weigh_counts(counts: DataFrame, n_docs: int, stops: StopList, options: Index
                  id_col: str) -> WeightedIndex:
     """From materialized term counts and N to the weighted index."""
     idf = materialize(weighting.idf_table(weighting.doc_frequency(counts), n_docs, options))
-    n_terms = idf.count()
     tf = weighting.tf_max_norm(counts, id_col)
-    postings = materialize_by(weighting.tfidf(tf, idf, n_terms), id_col)
-    return WeightedIndex(id_col, n_docs, counts, idf, n_terms, postings, stops, options)
+    postings = materialize_by(weighting.tfidf(tf, idf), id_col)
+    return WeightedIndex(id_col, n_docs, counts, idf, postings, stops, options)
 
 
 def build_index(docs: DataFrame, stops: StopList, options: IndexOptions = DEFAULT,

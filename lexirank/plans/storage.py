@@ -137,7 +137,7 @@ def resumable_build(docs: DataFrame, stops: StopList, path: str, options: IndexO
     if stop_after == "tf":
         return None
     return stage("postings", lambda: weighting.tfidf(
-        tf, materialize(weighting.idf_table(weighting.doc_frequency(counts), n_docs, options)), None)
+        tf, materialize(weighting.idf_table(weighting.doc_frequency(counts), n_docs, options)))
         .select(id_col, "term", "cnt", "tf", "idf", "weight"))
 
 

@@ -62,14 +62,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df):
-    """Writes ``df`` to the checkpoint folder and continues from the written copy.
+    """Writes ``df`` below the checkpoint folder and continues from the written copy.
 
     Cuts lineage (a lost executor recomputes from here, not from the raw
-    input), lets several consumers share one computation, and keeps the
-    physical partitioning of ``df``.
+    input) and lets several consumers share one computation. Spark knows the
+    size of the written files, so it decides which side of a join to broadcast.
     """
-    ensure_storage(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, "stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def materialize_by(df, key, buckets: int | None = None):
@@ -87,13 +88,3 @@ def materialize_by(df, key, buckets: int | None = None):
     name = f"lexirank_stage_{uuid.uuid4().hex}"
     df.repartition(n, *keys).write.bucketBy(n, *keys).option("path", path).saveAsTable(name)
     return spark.table(name)
-
-
-def broadcast_if_small(df, max_rows: int):
-    """``df`` with a broadcast hint when it holds at most ``max_rows`` rows.
-
-    Meant for materialized inputs, where counting is cheap; a larger input is
-    left to a shuffle join.
-    """
-    from pyspark.sql import functions as F
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

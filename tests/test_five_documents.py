@@ -74,11 +74,13 @@ def test_n_below_df_is_rejected(spark):
                     id_col="doc_id", text_col="text", n_docs=1)
 
 
-def test_split_idf_join_equals_broadcast(spark, index):
+def test_shuffled_idf_join_equals_broadcast(spark, index):
     from lexirank.operators import weighting
     tf = weighting.tf_max_norm(index.counts, "doc_id")
-    whole = weighting.tfidf(tf, index.idf, index.n_terms)
-    split = weighting.tfidf(tf, index.idf, index.n_terms, max_broadcast_terms=2)
     cols = ["doc_id", "term", "weight"]
-    assert sorted(split.select(*cols).collect()) == sorted(whole.select(*cols).collect())
-    assert weighting.frequent_term_cutoff(index.idf, 2) > 1
+    broadcast = sorted(weighting.tfidf(tf, index.idf).select(*cols).collect())
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert sorted(weighting.tfidf(tf, index.idf).select(*cols).collect()) == broadcast
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

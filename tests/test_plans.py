@@ -39,7 +39,7 @@ def test_per_file_steps_read_stages_without_exchange(spark, folder):
 def test_small_idf_is_broadcast(spark, folder):
     index = jobs.file_index(spark, folder)
     tf = weighting.tf_max_norm(index.counts)
-    tree = _tree(weighting.tfidf(tf, index.idf, index.n_terms))
+    tree = _tree(weighting.tfidf(tf, index.idf))
     assert "BroadcastHashJoin" in tree, tree
     assert "SortMergeJoin" not in tree, tree
 

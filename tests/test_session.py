@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from lexirank.session import broadcast_if_small, ensure_storage, materialize_by
+from lexirank.session import ensure_storage, materialize, materialize_by
 from planning import plan_text, shuffle_count
 
 
@@ -22,12 +22,12 @@ def test_bucketed_stage_keeps_partitioning(spark):
     assert shuffle_count(_tree(stage.groupBy("k", "v").count())) == 0
 
 
-def test_broadcast_only_under_the_bound(spark):
+def test_size_of_a_written_stage_decides_on_broadcast(spark):
     big = spark.range(100000).withColumnRenamed("id", "k")
-    small = spark.range(10).withColumnRenamed("id", "k")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    small = materialize(spark.range(1000).withColumnRenamed("id", "k"))
+    assert "BroadcastHashJoin" in _tree(big.join(small, "k"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100")
     try:
-        assert "BroadcastHashJoin" in _tree(big.join(broadcast_if_small(small, 10), "k"))
-        assert "BroadcastHashJoin" not in _tree(big.join(broadcast_if_small(small, 9), "k"))
+        assert "BroadcastHashJoin" not in _tree(big.join(small, "k"))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
