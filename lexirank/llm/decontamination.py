@@ -1,7 +1,8 @@
 """Finds benchmark items in documents, paraphrases included, by latent semantic retrieval.
 
 Benchmark items are cut into short passages of words weighted by TF-IDF, with
-document frequencies counted over the whole corpus. A randomized singular value
+frequencies counted over the whole corpus. Text that is copied from document to
+document counts once, so an item can't make its own words common. A randomized singular value
 decomposition gives each word a place in a small latent space. Every passage of
 every document is placed there too, and those close to a benchmark passage are
 compared with the item word by word.
@@ -20,6 +21,7 @@ from lexirank.llm import words
 
 HALF = 12
 STRIDE = 6
+REGISTERS = 256
 _ENDS_WORD = words.separators(spaces_only=False)
 
 
@@ -46,24 +48,54 @@ class Vocabulary:
         return at[known], word[known]
 
 
-def _document_frequencies(docs: DataFrame, vocabulary: Vocabulary) -> tuple[int, np.ndarray]:
-    """The number of documents, and of those with each word of the vocabulary."""
+def _contexts(hashes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """A hash for each word with the words before and after it in its row."""
+    before, after = np.roll(hashes, 1), np.roll(hashes, -1)
+    rows = np.flatnonzero(np.diff(firsts))
+    before[firsts[rows]] = after[firsts[rows + 1] - 1] = 0
+    return words.mix(words.mix(before + np.uint64(1)) + words.mix(hashes + np.uint64(2)) * np.uint64(3) + words.mix(after + np.uint64(3)) * np.uint64(5))
+
+
+def _distinct(registers: np.ndarray) -> np.ndarray:
+    """The number of distinct hashes that each row of HyperLogLog registers has seen."""
+    size = registers.shape[1]
+    estimate = 0.7213 / (1 + 1.079 / size) * size ** 2 / np.exp2(-registers.astype(float)).sum(axis=1)
+    free = (registers == 0).sum(axis=1)
+    return np.where((estimate <= 2.5 * size) & (free > 0), size * np.log(size / np.maximum(free, 1)), estimate)
+
+
+def _context_counts(docs: DataFrame, vocabulary: Vocabulary, block: int = 1024) -> tuple[float, np.ndarray]:
+    """About how many distinct contexts all words have, and each word of the vocabulary.
+
+    A context is a word with its two neighbours. The words of a copied text have
+    the same contexts in each copy, so they count once.
+    """
     size = len(vocabulary.hashes)
 
     def run(batches):
-        counts = np.zeros(size + 1, np.int64)
+        registers = np.zeros((size + 1, REGISTERS), np.uint8)
+        flat = registers.reshape(-1)
         for batch in batches:
-            counts[size] += len(batch)
             for _, _, data, offsets in words.slices(batch.column(1)):
                 hashes, firsts = words.word_hashes(data, offsets, _ENDS_WORD)
+                contexts = _contexts(hashes, firsts)
+                register = (contexts % np.uint64(REGISTERS)).astype(np.int64)
+                rank = (57 - np.frexp((contexts >> np.uint64(8)).astype(float))[1]).astype(np.uint8)
                 at, word = vocabulary.find(hashes)
-                counts += np.bincount(np.unique(np.searchsorted(firsts, at, "right") * size + word) % size, minlength=size + 1)
-        yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(counts)), pa.array(counts[counts > 0])], ["word", "count"])
+                np.maximum.at(flat, word * REGISTERS + register[at], rank[at])
+                np.maximum.at(flat, size * REGISTERS + register, rank)
+        starts = range(0, size + 1, block)
+        yield pa.RecordBatch.from_arrays([pa.array(starts, pa.int64()), pa.array([registers[x:x + block].tobytes() for x in starts], pa.binary())], ["start", "registers"])
 
-    total = np.zeros(size + 1, np.int64)
-    for row in docs.mapInArrow(run, "word long, count long").groupBy("word").agg(F.sum("count").alias("n")).toLocalIterator():
-        total[row.word] = row.n
-    return int(total[size]), total[:size]
+    def merge(table):
+        highest = np.maximum.reduce([np.frombuffer(x, np.uint8) for x in table.column("registers").to_pylist()])
+        return pa.table({"start": table.column("start")[:1], "registers": pa.array([highest.tobytes()], pa.binary())})
+
+    parts = docs.mapInArrow(run, "start long, registers binary").groupBy("start").applyInArrow(merge, "start long, registers binary").collect()
+    if not parts:
+        return 1.0, np.ones(size)
+    counts = np.maximum(_distinct(np.concatenate([np.frombuffer(row.registers, np.uint8).reshape(-1, REGISTERS) for row in sorted(parts, key=lambda row: row.start)])), 1)
+    return float(counts[size]), counts[:size]
 
 
 def latent_words(passages: DataFrame, weights: np.ndarray, rank: int, rounds: int = 2, block: int = 1024) -> np.ndarray:
@@ -99,15 +131,15 @@ def latent_words(passages: DataFrame, weights: np.ndarray, rank: int, rounds: in
     return (basis @ turn[:, ::-1]).astype(np.float32)
 
 
-def _coverage(sizes: np.ndarray, halves: np.ndarray, half: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def _coverage(sizes: np.ndarray, halves: np.ndarray, half: np.ndarray, weights: np.ndarray, usual: float) -> np.ndarray:
     """For the passage that starts at each half, how much of its length as a vector is in known words.
 
-    A word that the benchmark doesn't have weighs as much as a usual one that it has.
+    A word that the benchmark doesn't have weighs ``usual``.
     """
     place = np.arange(halves.sum()) - np.repeat(np.cumsum(halves) - halves, halves)
     words_in = np.clip(np.repeat(sizes, halves) - place * HALF, 0, HALF)
     known = np.bincount(half, weights ** 2, minlength=len(place))
-    strange = (words_in - np.bincount(half, minlength=len(place))) * np.median(weights[weights > 0]) ** 2 if len(half) and weights.any() else words_in
+    strange = (words_in - np.bincount(half, minlength=len(place))) * usual ** 2
     known, strange = (x + np.append(x[1:], 0) for x in (known, strange))
     return np.sqrt(known / np.maximum(known + strange, 1e-9))
 
@@ -156,18 +188,14 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     if not items:
         return spark.createDataFrame([], result)
     vocabulary = Vocabulary(np.unique(np.concatenate(list(items.values()))))
-    count, frequencies = _document_frequencies(text, vocabulary)
-    weights = np.log((count + 1) / (frequencies + 1))
-    weights[frequencies > 0.1 * count + 1] = 0
+    total, counts = _context_counts(text, vocabulary)
+    weights = np.log1p(total / (2 * HALF * counts))
 
     numbers, cut = [], []
     for item, hashes in items.items():
         for passage in _passages(np.searchsorted(vocabulary.hashes, hashes)):
-            if weights[passage].any():
-                numbers.append(item)
-                cut.append(passage)
-    if not cut:
-        return spark.createDataFrame([], result)
+            numbers.append(item)
+            cut.append(passage)
     place = latent_words(spark.createDataFrame([(x.tolist(),) for x in cut], "words array<long>"), weights, rank)
     place = np.ascontiguousarray(place * weights[:, None], np.float32)
     known = np.stack([place[x].sum(axis=0) for x in cut])
@@ -186,8 +214,10 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
                 halves = -(-np.diff(firsts) // HALF) + 1
                 first_half = np.cumsum(halves) - halves
                 half = first_half[doc] + (at - firsts[doc]) // HALF
-                covered = _coverage(np.diff(firsts), halves, half, weights[word])
-                telling = weights[word] > 0
+                usual = float(np.median(weights[word])) if len(word) else 1.0
+                covered = _coverage(np.diff(firsts), halves, half, weights[word], usual)
+                wanted = covered >= cosine
+                telling = (wanted | np.append(False, wanted[:-1]))[half]
                 at, word, doc, half = at[telling], word[telling], doc[telling], half[telling]
                 used, begins = np.unique(half, return_index=True)
                 if not len(used):
@@ -197,7 +227,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
                 sums[:-1] += sums[1:] * follows[:-1, None]
                 best: dict[tuple[int, int], tuple[float, float]] = {}
                 tried = set()
-                enough = np.flatnonzero(covered[used] >= cosine)
+                enough = np.flatnonzero(wanted[used])
                 for some in (enough[x:x + 2048] for x in range(0, len(enough), 2048)):
                     near = sums[some] @ known / np.maximum(np.linalg.norm(sums[some], axis=1, keepdims=True), 1e-9)
                     near *= covered[used[some]][:, None]

@@ -186,6 +186,23 @@ def test_benchmark_items(spark, docs, none):
     assert find_benchmark_items(none, benchmark).count() == 0 and find_benchmark_items(leaks, benchmark.filter("item_id > 6")).count() == 0
 
 
+def test_benchmark_items_copied_into_many_documents(spark):
+    items = [(i, prose(500 + i, 26)) for i in range(5)]
+    rows = [(i, f"{prose(700 + i, 61 + i)} {items[1][1]} {prose(800 + i, 50)}" if i % 3 == 0 else prose(700 + i, 140)) for i in range(60)]
+    found = find_benchmark_items(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(row.doc_id, row.item_id) for row in found.collect()} == {(i, 1) for i in range(0, 60, 3)}
+
+
+def test_benchmark_items_of_common_words(spark):
+    draw = random.Random(8)
+    common = prose(3, 40).split()
+    write = lambda count: " ".join(draw.choice(common) for _ in range(count))
+    item = write(30)
+    rows = [(i, f"{write(80)} {item} {write(40)}" if i == 7 else write(150)) for i in range(30)]
+    found = find_benchmark_items(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert [(row.doc_id, row.item_id) for row in found.collect()] == [(7, 1)]
+
+
 def test_languages(spark, none):
     draw = random.Random(4)
     write = lambda letters: " ".join("".join(draw.choice(letters) for _ in range(5)) for _ in range(40))
