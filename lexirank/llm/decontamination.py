@@ -190,6 +190,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     vocabulary = Vocabulary(np.unique(np.concatenate(list(items.values()))))
     total, counts = _context_counts(text, vocabulary)
     weights = np.log1p(total / (2 * HALF * counts))
+    rising = np.argsort(weights)
+    below = np.cumsum(counts[rising])
+    usual = float(weights[rising[np.searchsorted(below, below[-1] / 2)]])
 
     numbers, cut = [], []
     for item, hashes in items.items():
@@ -200,11 +203,11 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     place = np.ascontiguousarray(place * weights[:, None], np.float32)
     known = np.stack([place[x].sum(axis=0) for x in cut])
     known /= np.maximum(np.linalg.norm(known, axis=1, keepdims=True), 1e-9)
-    shared = spark.sparkContext.broadcast((vocabulary, weights, place, known.T.copy(), np.array(numbers),
+    shared = spark.sparkContext.broadcast((vocabulary, weights, usual, place, known.T.copy(), np.array(numbers),
                                            {item: (len(x), _masks(x.tolist()), _masks(x[-answer_words:].tolist())) for item, x in items.items()}))
 
     def run(batches):
-        vocabulary, weights, place, known, numbers, items = shared.value
+        vocabulary, weights, usual, place, known, numbers, items = shared.value
         for batch in batches:
             ids = batch.column(0).to_pylist()
             for first, _, data, offsets in words.slices(batch.column(1)):
@@ -214,7 +217,6 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
                 halves = -(-np.diff(firsts) // HALF) + 1
                 first_half = np.cumsum(halves) - halves
                 half = first_half[doc] + (at - firsts[doc]) // HALF
-                usual = float(np.median(weights[word])) if len(word) else 1.0
                 covered = _coverage(np.diff(firsts), halves, half, weights[word], usual)
                 wanted = covered >= cosine
                 telling = (wanted | np.append(False, wanted[:-1]))[half]

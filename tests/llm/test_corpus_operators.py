@@ -193,6 +193,14 @@ def test_benchmark_items_copied_into_many_documents(spark):
     assert {(row.doc_id, row.item_id) for row in found.collect()} == {(i, 1) for i in range(0, 60, 3)}
 
 
+def test_benchmark_cosines_do_not_depend_on_partitions(spark):
+    items = [(i, prose(500 + i, 40)) for i in range(5)]
+    rows = [(i, f"{prose(700 + i, 31)} {' '.join(items[i % 5][1].split()[:36])} {' '.join([items[0][1].split()[3]] * i * 9)}") for i in range(12)]
+    docs, benchmark = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    one, many = ({(row.doc_id, row.item_id): row.cosine for row in find_benchmark_items(docs.repartition(parts, "doc_id"), benchmark).collect()} for parts in (1, 12))
+    assert len(one) >= 12 and one == pytest.approx(many, abs=1e-4)
+
+
 def test_benchmark_items_of_common_words(spark):
     draw = random.Random(8)
     common = prose(3, 40).split()
