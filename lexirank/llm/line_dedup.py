@@ -1,8 +1,9 @@
 """Removes passages of more than a number of words that repeat across documents.
 
 At every line a chunk opens, and it closes with the line that takes it over that
-number of words. A passage is thus cut alike wherever it stands, whatever lines
-surround it. A hash that rolls over the lines' hashes tells which chunks may
+number of words. Another chunk ends at every line and reaches back until it is
+over that number. A passage is thus cut alike wherever it stands, whatever lines
+surround it, and each of its lines lies in a chunk within it. A hash that rolls over the lines' hashes tells which chunks may
 repeat; only their texts are compared.
 """
 
@@ -15,18 +16,20 @@ from lexirank.llm.storage import stage
 
 
 def _chunks(lines: DataFrame, words: int, *more) -> DataFrame:
-    """id, first, count and print of the chunk that opens at each line, and ``more`` columns over its lines.
+    """id, first, count and print of the chunk that opens at each line and of the one that ends there, and ``more`` columns over its lines.
 
     Words are counted by the spaces between them; an empty line counts as one.
     """
     line = lines.select("id", F.posexplode("lines").alias("first", "line")).withColumn("words", F.size(F.split("line", " ")).cast("long"))
     needed = line.select("id", "first", "words", F.xxhash64("line").alias("hash"), *(["line"] if more else []))
-    before = F.sum("words").over(Window.partitionBy("id").orderBy("first")) - F.col("words")
-    chunk = Window.partitionBy("id").orderBy("before").rangeBetween(0, words)
-    opened = needed.withColumn("before", before).select(
-        "id", "first", F.sum("words").over(chunk).alias("words"), F.count("*").over(chunk).cast("int").alias("count"),
-        F.collect_list("hash").over(chunk).alias("hashes"), *(column.over(chunk).alias(name) for name, column in more))
-    return opened.filter(F.col("words") > words).select("id", "first", "count", F.xxhash64("hashes").alias("print"), *(name for name, _ in more))
+    placed = needed.withColumn("upto", F.sum("words").over(Window.partitionBy("id").orderBy("first"))).withColumn("before", F.col("upto") - F.col("words"))
+    opens = Window.partitionBy("id").orderBy("before").rangeBetween(0, words)
+    ends = Window.partitionBy("id").orderBy("upto").rangeBetween(-words, 0)
+    both = placed.select("id", *(F.struct(
+        F.min("first").over(chunk).alias("first"), F.sum("words").over(chunk).alias("words"), F.count("*").over(chunk).cast("int").alias("count"),
+        F.xxhash64(F.collect_list("hash").over(chunk)).alias("print"), *(column.over(chunk).alias(name) for name, column in more)).alias(side)
+        for side, chunk in (("opened", opens), ("ended", ends))))
+    return both.select("id", F.inline(F.array("opened", "ended"))).filter(F.col("words") > words).drop("words")
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 50) -> DataFrame:

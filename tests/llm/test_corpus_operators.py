@@ -163,6 +163,17 @@ def test_short_passages_are_found_between_any_lines(spark):
         assert prose(1000 + number, 60) in found[number].text
 
 
+def test_passages_of_uneven_lines_go_as_a_whole(spark):
+    sizes = [(60, 10), (10, 60), (5, 60, 10), (40, 5, 40, 3), (3, 49, 1, 1, 70, 2, 2)]
+    passages = ["\n".join(prose(100 * i + j, size) for j, size in enumerate(lines)) for i, lines in enumerate(sizes)]
+    rows = [(10 * copy + i, f"{prose(2000 + 10 * copy + i, 60)}\n{text}\n{prose(3000 + 10 * copy + i, 7)}") for copy in range(2) for i, text in enumerate(passages)]
+    found = {row.doc_id: row for row in remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, lines in enumerate(sizes):
+        assert found[i].text == rows[i][1]
+        assert found[10 + i].removed_lines == len(lines)
+        assert found[10 + i].text == f"{prose(2010 + i, 60)}\n{prose(3010 + i, 7)}"
+
+
 def test_archives(spark):
     page = "<p>" + "long enough " * 20
     rows = [(1, "http://b.example.com/x?y=1", page), (2, "https://a.example.com/", page), (3, None, None), (4, "no address", "short"), (5, "http://b.example.com/x?y=1", "short")]
