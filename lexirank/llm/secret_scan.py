@@ -1,6 +1,7 @@
 """Finds credentials in texts; a random forest removes false positives.
 
-Long runs of letters, digits and a few signs that hold a digit are candidates.
+Long runs of letters, digits and a few signs that hold a digit are candidates,
+and so is whatever a name such as password or token is set to.
 The forest, trained here from labelled findings, judges them by their length,
 character transitions, dictionary words, path and neighbouring words.
 """
@@ -19,19 +20,34 @@ from pyspark.sql import functions as F
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/=_@.\-]{16,}")
 NEAR = 40
-NAMES = re.compile(r"token|secret|passw|api.?key|auth|credential|private", re.I)
+NAMES = re.compile(r"token|secret|passw|api.?key|pwd|auth(?!ors?\b)|credential|private", re.I)
+#: A name, what follows it up to the value, and the value: in quotes, or up to white space.
+NAMED = re.compile(rf"""(?:{NAMES.pattern})[\w\-]{{0,64}}["']?[ \t]*(?:=>|:=|=|:)[ \t]*(?:(?:bearer|basic)[ \t]+)?(?:"((?:\\.|[^"\\\n])+)"|'((?:\\.|[^'\\\n])+)'|([^\s"']\S*))""", re.I)
 HARMLESS = re.compile(r"sha|md5|hash|digest|checksum|commit|uuid|mail|version|build", re.I)
 HARMLESS_PATH = re.compile(r"test|example|sample|mock|fixture", re.I)
 
 
 def candidates(text: str) -> list[tuple[int, str]]:
-    """Start and value of each candidate; signs at its ends don't belong to it."""
-    found = []
+    """Start and value of each candidate.
+
+    Named values are taken whole, but for a comma, semicolon or quote that ends
+    an unquoted one. Signs at the ends of other runs don't belong to them.
+    """
+    found, taken = [], 0
+    for match in NAMED.finditer(text):
+        value = match[match.lastindex].rstrip(",;\"'") if match.lastindex == 3 else match[match.lastindex]
+        if value:
+            found.append((match.start(match.lastindex), value))
+    named = found.copy()
     for match in CANDIDATE.finditer(text):
         value = match.group().strip("=.-@")
-        if len(value) >= 16 and any(map(str.isdigit, value)):
-            found.append((match.start() + match.group().index(value), value))
-    return found
+        start = match.start() + match.group().index(value)
+        while taken < len(named) and named[taken][0] + len(named[taken][1]) <= start:
+            taken += 1
+        inside = taken < len(named) and named[taken][0] < start + len(value)
+        if len(value) >= 16 and any(map(str.isdigit, value)) and not inside:
+            found.append((start, value))
+    return sorted(found)
 
 
 class Language:
@@ -48,7 +64,7 @@ class Language:
         runs = re.findall(r"[a-z]+", value.lower())
         pairs = [math.log((self.pairs[pair] + 1) / self.total) for run in runs for pair in zip(run, run[1:])]
         shares = [count / len(value) for count in Counter(value).values()]
-        return [len(value), kinds.count("0") / len(kinds), kinds.count("-") / len(kinds), sum(a != b for a, b in zip(kinds, kinds[1:])) / len(kinds),
+        return [len(value), sum(map(str.isupper, value)) / len(value), kinds.count("0") / len(kinds), kinds.count("-") / len(kinds), sum(a != b for a, b in zip(kinds, kinds[1:])) / len(kinds),
                 sum(pairs) / len(pairs) if pairs else 0.0, -sum(x * math.log2(x) for x in shares), sum(len(run) for run in runs if run in self.words) / len(value),
                 bool(NAMES.search(before)), bool(HARMLESS.search(before)), before.rstrip().endswith(("=", ":", '"', "'")), after[:1] in ('"', "'"), bool(HARMLESS_PATH.search(path))]
 

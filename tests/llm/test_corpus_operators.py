@@ -19,7 +19,7 @@ from lexirank.llm.line_dedup import remove_repeated_passages
 from lexirank.llm.near_dedup import dart_signatures, near_duplicates
 from lexirank.llm.packing import best_fill, pack
 from lexirank.llm.scoring import automaton, score_texts
-from lexirank.llm.secret_scan import find_secrets
+from lexirank.llm.secret_scan import candidates, find_secrets
 from lexirank.llm.sharding import shard_by_bytes
 from lexirank.llm.warc import read_archives, write_archives
 from lexirank.llm.words import mix
@@ -232,6 +232,14 @@ def test_languages(spark, none):
     assert identify_languages(none, F.lit(True)).count() == 0
 
 
+def test_named_values_are_candidates_of_any_form():
+    """The credentials are made up for this test."""
+    text = """password=aB!$&x, then 'api_key': 'only letters' and pwd: "q" commit 0123456789abcdef0123 author: Mary Authorization: Bearer abcdefghijklmnop1234=="""
+    found = candidates(text)
+    assert [value for _, value in found] == ["aB!$&x", "only letters", "q", "0123456789abcdef0123", "abcdefghijklmnop1234=="]
+    assert all(text[start:start + len(value)] == value for start, value in found)
+
+
 def test_secrets(spark, none):
     """The credentials are made up for this test."""
     sha = lambda x: hashlib.sha1(str(x).encode()).hexdigest()
