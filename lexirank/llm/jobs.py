@@ -15,6 +15,7 @@ from lexirank.llm.near_dedup import near_duplicates
 from lexirank.llm.packing import pack
 from lexirank.llm.scoring import score_texts
 from lexirank.llm.sharding import shard_by_bytes
+from lexirank.llm.vector_dedup import near_duplicate_vectors
 from lexirank.llm.warc import read_archives, write_archives
 
 
@@ -72,3 +73,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The probability of every document, learned from four fifths of them."""
     return score_texts(table(spark, folder, "documents"), held_out(5))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and components of near-duplicate embeddings within each label."""
+    return near_duplicate_vectors(table(spark, folder, "embeddings"))
