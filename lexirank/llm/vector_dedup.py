@@ -113,7 +113,8 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     dealt = (sized.join(parts, kind).withColumn("own", F.pmod(F.xxhash64("key"), F.col("parts")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .select(*kind, F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "key", "copies", "vector"))
-    found = stage(dealt.groupBy(*kind, "low", "high").applyInArrow(_tile(threshold), "a long, b long, n long"), "links")
+    # Dealt anew, as Spark would leave all tiles of a label in the task that holds the label.
+    found = stage(dealt.repartition(*kind, "low", "high").groupBy(*kind, "low", "high").applyInArrow(_tile(threshold), "a long, b long, n long"), "links")
 
     counts = found.groupBy(F.col("a").alias("key")).agg(F.sum("n").alias("others"))
     roots = components(found.filter("b is not null")).withColumnRenamed("id", "key")
