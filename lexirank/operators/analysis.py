@@ -18,6 +18,9 @@ from lexirank.operators.tokens import tokenize
 from lexirank.options import DEFAULT, IndexOptions
 from lexirank.session import materialize_by
 
+#: Share of all (document, word) counts above which a word is common. At most the inverse of it are.
+COMMON_SHARE = 1e-3
+
 
 def document_lines(docs: DataFrame, id_col: str, text_col: str, tagged: bool) -> DataFrame:
     """(id, line): the text that is indexed, whole or its TITLE and TEXT lines joined."""
@@ -45,20 +48,41 @@ def token_counts(docs: DataFrame, stops: StopList | None, id_col: str = "file_na
             .agg(F.count(F.lit(1)).alias("n")))
 
 
+def stem_counts(lowered: DataFrame, id_col: str = "file_name") -> DataFrame:
+    """(id, term, cnt) from stored token counts (id, token, n).
+
+    Each distinct word is stemmed once, at any size. The dictionary has the
+    number of documents of each word, so the common ones are known: their few
+    stems are broadcast, and rows that have one go to the join with the other
+    words under a key of their document's. However that join is carried out, no
+    word brings a task more than ``COMMON_SHARE`` of all counts. Spark
+    broadcasts the other words as well if they are few enough; the counts then
+    keep their partitioning by document.
+    """
+    dictionary = materialize_by(lowered.groupBy("token").agg(F.count(F.lit(1)).alias("docs"))
+                                .select("token", stem(F.col("token")).alias("term"), "docs"), "token")
+    total = dictionary.agg(F.sum("docs").alias("n")).first().n or 0
+    common = F.col("docs") > COMMON_SHARE * total
+    keyed = join_keys(lowered, dictionary.filter(common), id_col)
+    others = dictionary.filter(~common).select(F.col("token").alias("key"), F.col("term").alias("other"))
+    return (keyed.join(others, "key", "left").groupBy(id_col, F.coalesce("stem", "other").alias("term"))
+            .agg(F.sum("n").alias("cnt")))
+
+
+def join_keys(lowered: DataFrame, common: DataFrame, id_col: str) -> DataFrame:
+    """Adds the stem of words in ``common`` (token, term), and a key: the word, or one made of the document's id if the stem is known."""
+    stems = F.broadcast(common.select("token", F.col("term").alias("stem")))
+    spread = F.concat(F.lit("\0"), F.col(id_col).cast("string"))
+    return lowered.join(stems, "token", "left").withColumn("key", F.when(F.col("stem").isNull(), F.col("token")).otherwise(spread))
+
+
 def term_counts(docs: DataFrame, stops: StopList | None, id_col: str = "file_name",
                 text_col: str = "body", options: IndexOptions = DEFAULT) -> DataFrame:
     """(id, term, cnt): occurrences of each stemmed term in each document.
 
-    Per-document token counts are stored bucketed by id, and each distinct word
-    is stemmed once, at any size. Spark broadcasts the dictionary if it is
-    small enough; the counts then keep their partitioning by document.
+    Per-document token counts are stored bucketed by id before they are stemmed.
     """
-    lowered = materialize_by(token_counts(docs, stops, id_col, text_col, options), id_col)
-    dictionary = materialize_by(lowered.select("token").distinct()
-                                .select("token", stem(F.col("token")).alias("term")), "token")
-    return (lowered.join(dictionary, "token")
-            .groupBy(id_col, "term")
-            .agg(F.sum("n").alias("cnt")))
+    return stem_counts(materialize_by(token_counts(docs, stops, id_col, text_col, options), id_col), id_col)
 
 
 def term_occurrences(counts: DataFrame, id_col: str = "file_name") -> DataFrame:

@@ -23,10 +23,11 @@ from lexirank.operators.stopwords import StopList
 from lexirank.operators.tokens import token_occurrences, tokenize
 from lexirank.operators.versions import current_files, landed_by, superseded_deliveries as superseded
 from lexirank.options import DEFAULT, NATURAL_LOG, IndexOptions
-from lexirank.plans import asof, storage
+from lexirank.plans import asof, segments, storage
 from lexirank.plans.index import WeightedIndex, build_index, materialize
 from lexirank.session import ensure_storage, materialize_by, scratch_path
 from lexirank.sources import sinks, tables
+from lexirank.sources.files import corpus_scan
 
 DEFAULT_QUERY = "flutter onset of swept vanes at transonic speed"
 DEFAULT_SHARED_QUERY = "reon anhe antion"
@@ -422,20 +423,49 @@ def resume_index_build(spark: SparkSession, tables_dir: str, path: str | None =
 DEFAULT_CUTOFF = "2026-04-01T00:00:00Z"
 
 
+def index_files(spark: SparkSession, files_path: str, stop_lines: DataFrame, path: str | None = None, encoded: bool = False) -> DataFrame:
+    """Stores the weighted index of a folder of tagged files, one document per file, at ``path``; returns its postings.
+
+    Empty files count as documents. ``encoded``: see ``corpus_scan``.
+    """
+    docs = materialize_by(corpus_scan(spark, files_path, encoded), "file_name")
+    index = build_index(docs, StopList.from_lines(stop_lines))
+    return storage.publish_index(index, path or scratch_path(spark, "folder-index"), inverted=True).postings
+
+
+def _segments(spark: SparkSession, tables_dir: str, deliveries: DataFrame, path: str) -> segments.SegmentedIndex:
+    """An index of some deliveries that takes changes, below ``path``, where it is published as well."""
+    index = segments.merge_deliveries(segments.create_segments(spark, f"{path}/segments", stop_list(spark, tables_dir)), deliveries)
+    storage.publish_index(index.weigh(), path)
+    return segments.open_segments(spark, f"{path}/segments")
+
+
 def withdraw_collection(spark: SparkSession, tables_dir: str, collection: str = "wind-tunnel-notes", path: str | None = None) -> DataFrame:
     """Stores the index of all current files, then the one without a collection's files; returns its postings."""
     path = path or scratch_path(spark, "reduced-index")
     corpus = current_corpus(spark, tables_dir)
-    stored = storage.publish_index(build_index(corpus, stop_list(spark, tables_dir)), path)
-    return storage.withdraw_documents(stored, corpus.filter(F.col("collection") == collection).select("file_name"), path).postings
+    index = _segments(spark, tables_dir, corpus, path)
+    left = segments.change_files(index, corpus.filter(F.col("collection") == collection).select("file_name"))
+    return storage.publish_index(left.weigh(), path).postings
 
 
 def incremental_index_merge(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF, path: str | None = None) -> DataFrame:
-    """Stores the index of deliveries before the cutoff, then the one with later deliveries merged in."""
-    index = storage.incremental_index(tables.read_doc_files(spark, tables_dir), cutoff,
-                                      stop_list(spark, tables_dir), DEFAULT,
-                                      path or scratch_path(spark, "incremental-index"))
-    return index.postings
+    """Stores the index of deliveries before the cutoff, then the one with later deliveries merged in; returns its postings."""
+    path = path or scratch_path(spark, "incremental-index")
+    deliveries, bound = tables.read_doc_files(spark, tables_dir), F.lit(cutoff).cast("timestamp")
+    index = _segments(spark, tables_dir, deliveries.filter(F.col("landed_at") < bound), path)
+    merged = segments.merge_deliveries(index, deliveries.filter(F.col("landed_at") >= bound))
+    return storage.publish_index(merged.weigh(), path).postings
+
+
+def undo_delivery_batch(spark: SparkSession, tables_dir: str, start: str = DEFAULT_CUTOFF, end: str = "2026-05-01T00:00:00Z",
+                        path: str | None = None) -> DataFrame:
+    """Stores the index of all deliveries, then the one as if those landed from start to before end had never come; returns its postings."""
+    path = path or scratch_path(spark, "corrected-index")
+    deliveries = tables.read_doc_files(spark, tables_dir)
+    faulty = (F.col("landed_at") >= F.lit(start).cast("timestamp")) & (F.col("landed_at") < F.lit(end).cast("timestamp"))
+    index = _segments(spark, tables_dir, deliveries, path)
+    return storage.publish_index(segments.take_back(index, deliveries.filter(faulty), deliveries.filter(~faulty)).weigh(), path).postings
 
 
 def index_as_of_landing_time(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_CUTOFF) -> DataFrame:

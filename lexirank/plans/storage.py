@@ -1,4 +1,4 @@
-"""Durable indexes: publishing, reopening, resumable and incremental builds.
+"""Durable indexes: publishing, reopening and resumable builds.
 
 Each publication to a folder adds a version, so searches go on reading the one
 they opened. A version holds
@@ -7,7 +7,7 @@ they opened. A version holds
 * ``idf``       bucketed by term with the same bucket count, so the two join
                 without a shuffle,
 * ``lengths``   bucketed by document id,
-* ``current``   term counts per document, bucketed by id (for merges),
+* ``current``   term counts per document, bucketed by id,
 * ``inverted``  one row per term with all its postings, if asked for,
 * ``stops``     the stop list the documents were analyzed with.
 
@@ -30,10 +30,8 @@ from pyspark.sql import functions as F
 from lexirank.operators import indexes, weighting
 from lexirank.operators.analysis import term_counts
 from lexirank.operators.stopwords import StopList
-from lexirank.operators.versions import current_files
 from lexirank.options import IndexOptions
-from lexirank.plans.index import WeightedIndex, build_index, materialize, weigh_counts
-from lexirank.session import materialize_by
+from lexirank.plans.index import WeightedIndex, materialize
 from lexirank.sources.sinks import add_note, read_notes, store_bucketed
 
 LEAST_BUCKETS = 8
@@ -70,23 +68,19 @@ def publish_index(index: WeightedIndex, path: str, buckets: int | None = None, i
     buckets = buckets or max(LEAST_BUCKETS, -(-index.postings.count() // POSTINGS_PER_BUCKET))
     version = f"version-{uuid.uuid4().hex[:12]}"
     folder = f"{path}/{version}"
-    postings = store_bucketed(index.postings_columns(), _table_name(path, "postings"), f"{folder}/postings", "term", buckets)
-    store_bucketed(index.idf, _table_name(path, "idf"), f"{folder}/idf", "term", buckets)
-    store_bucketed(index.lengths, _table_name(path, "lengths"), f"{folder}/lengths", idc, buckets)
-    store_bucketed(index.counts, _table_name(path, "current"), f"{folder}/current", idc, buckets)
+    parts = {"postings": (index.postings_columns(), "term"), "idf": (index.idf, "term"), "lengths": (index.lengths, idc), "current": (index.counts, idc)}
+    stored = {part: store_bucketed(df, _table_name(path, part), f"{folder}/{part}", key, buckets) for part, (df, key) in parts.items()}
     if inverted:
-        indexes.inverted_index(postings, id_col=idc).write.parquet(f"{folder}/inverted")
+        indexes.inverted_index(stored["postings"], id_col=idc).write.parquet(f"{folder}/inverted")
     index.stops.to_frame(spark).write.parquet(f"{folder}/stops")
     add_note(spark, {"version": version, "published": time.time_ns(), "n_docs": index.n_docs, "id_col": idc, "buckets": buckets,
-                     "options": asdict(index.options), "trim": index.stops.trim}, f"{path}/manifest")
+                     "columns": {part: ", ".join(f"`{x.name}` {x.dataType.simpleString()}" for x in df.schema) for part, df in stored.items()}, "options": asdict(index.options), "trim": index.stops.trim}, f"{path}/manifest")
     return open_index(spark, path)
 
 
-def _open_bucketed(spark: SparkSession, path: str, part: str, key: str, buckets: int) -> DataFrame:
+def _open_bucketed(spark: SparkSession, path: str, part: str, columns: str, key: str, buckets: int) -> DataFrame:
     """Registers a stored bucketed folder as a table (its layout declared, not inferred)."""
-    schema = spark.read.parquet(f"{path}/{part}").schema
     name = _table_name(path, part)
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet "
               f"CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {buckets} BUCKETS "
               f"LOCATION '{path}/{part}'")
@@ -103,7 +97,7 @@ def open_index(spark: SparkSession, path: str) -> StoredIndex:
     idc, buckets, folder = manifest["id_col"], manifest["buckets"], f"{path}/{manifest['version']}"
     stops = StopList.from_table(spark.read.schema("word string").parquet(f"{folder}/stops"), manifest["trim"])
     return StoredIndex(folder, idc, manifest["n_docs"], IndexOptions(**manifest["options"]), stops,
-                       *(_open_bucketed(spark, folder, part, key, buckets)
+                       *(_open_bucketed(spark, folder, part, manifest["columns"][part], key, buckets)
                          for part, key in (("postings", "term"), ("idf", "term"), ("lengths", idc), ("current", idc))))
 
 
@@ -139,39 +133,3 @@ def resumable_build(docs: DataFrame, stops: StopList, path: str, options: IndexO
     return stage("postings", lambda: weighting.tfidf(
         tf, materialize(weighting.idf_table(weighting.doc_frequency(counts), n_docs, options)))
         .select(id_col, "term", "cnt", "tf", "idf", "weight"))
-
-
-# ---------------------------------------------------------------- changes to a stored index
-
-def merge_deliveries(stored: StoredIndex, versions: DataFrame, later: DataFrame) -> tuple[WeightedIndex, DataFrame]:
-    """The index with later deliveries upserted by file_name, and the versions (file_name, written_at) it then holds.
-
-    Only files whose newest later version is newer than the stored one are
-    analyzed again; every other file keeps its stored counts.
-    """
-    incoming = current_files(later).select("file_name", "written_at", "body")
-    before = versions.select("file_name", F.col("written_at").alias("stored_at"))
-    changed = materialize(incoming.join(before, "file_name", "left")
-                          .filter(F.col("stored_at").isNull() | (F.col("written_at") > F.col("stored_at"))).drop("stored_at"))
-    names = changed.select("file_name")
-    merged = materialize(versions.join(names, "file_name", "left_anti").unionByName(changed.drop("body")))
-    counts = stored.counts.join(names, "file_name", "left_anti").unionByName(
-        term_counts(changed, stored.stops, "file_name", "body", stored.options))
-    return weigh_counts(materialize_by(counts, "file_name"), merged.count(), stored.stops, stored.options, "file_name"), merged
-
-
-def incremental_index(deliveries: DataFrame, cutoff, stops: StopList, options: IndexOptions,
-                      path: str) -> StoredIndex:
-    """Publishes the index of deliveries before ``cutoff`` at ``path``, then a version with the later ones merged in."""
-    bound = F.lit(cutoff).cast("timestamp")
-    early = materialize_by(current_files(deliveries.filter(F.col("landed_at") < bound)), "file_name")
-    stored = publish_index(build_index(early, stops, options), path)
-    merged, _ = merge_deliveries(stored, early.select("file_name", "written_at"), deliveries.filter(F.col("landed_at") >= bound))
-    return publish_index(merged, path)
-
-
-def withdraw_documents(stored: StoredIndex, names: DataFrame, path: str) -> StoredIndex:
-    """Publishes at ``path`` the index without some of its documents, each of which has one row in ``names``."""
-    counts = stored.counts.join(names, stored.id_col, "left_anti")
-    left = weigh_counts(materialize_by(counts, stored.id_col), stored.n_docs - names.count(), stored.stops, stored.options, stored.id_col)
-    return publish_index(left, path)

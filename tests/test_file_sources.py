@@ -6,13 +6,16 @@ import tempfile
 from lexirank.operators import search
 from lexirank.operators.stopwords import StopList
 from lexirank.plans.index import build_index
+from lexirank.plans.jobs import index_files
+from lexirank.plans.storage import open_index
 from lexirank.sources.files import corpus_scan, stop_lines_file
 
 # Made-up documents in the tagged layout.
 FILES = {
     "doc0001": "<DOC>\n<DOCNO>\n1\n</DOCNO>\n<TITLE>\nswept wings\n</TITLE>\n<TEXT>\nflutter of swept wings\n</TEXT>\n</DOC>\n",
     "doc0002": "<DOC>\n<TITLE>\nshock waves\n</TITLE>\n<TEXT>\nthe shock-wave interaction\n</TEXT>\n</DOC>\n",
-    "doc 3": "<DOC>\n<TEXT>\nwings and flutter\n",
+    "doc 3": "<DOC>\r\n<TEXT>\nwings and flutter\n",
+    "empty": "",
 }
 
 
@@ -29,6 +32,24 @@ def test_corpus_scan(spark):
     assert got == FILES
 
 
+def test_encoded_names_and_files_that_are_no_data(spark):
+    folder = tempfile.mkdtemp(prefix="corpus-")
+    for name in ("a%2Fb+c d", "%5Fe", "_SUCCESS", ".hidden"):
+        with open(os.path.join(folder, name), "w") as file:
+            file.write("<TEXT>\nwings" if name == "%5Fe" else "")
+    os.mkdir(os.path.join(folder, "subfolder"))
+    assert {r.file_name: r.body for r in corpus_scan(spark, folder, encoded=True).collect()} == {"a/b+c d": "", "_e": "<TEXT>\nwings"}
+    assert corpus_scan(spark, tempfile.mkdtemp(prefix="corpus-")).count() == 0
+
+
+def test_index_of_a_folder_counts_empty_files(spark):
+    path = tempfile.mkdtemp(prefix="index-")
+    postings = index_files(spark, _folder(), spark.createDataFrame([("the",)], "entry string"), path)
+    stored = open_index(spark, path)
+    assert stored.n_docs == len(FILES) and stored.path.startswith(path)
+    assert {(r.file_name, r.idf) for r in postings.filter("term = 'shock'").collect()} == {("doc0002", 2.0)}
+
+
 def test_stop_file_keeps_entries_as_stored(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="stops-"), "stopwords.txt")
     with open(path, "w", newline="") as fh:

@@ -1,11 +1,13 @@
 """Physical plans keep the shuffles the design promises."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir
 from lexirank.operators import weighting
-from lexirank.operators.analysis import term_counts
+from lexirank.operators.analysis import join_keys, stem_counts, term_counts
 from lexirank.plans import jobs
+from lexirank.session import materialize_by
 from planning import plan_text, shuffle_count
 
 
@@ -30,6 +32,22 @@ def test_analysis_of_stored_corpus(spark, folder):
     assert shuffle_count(_tree(term_counts(corpus, stops))) == 0
 
 
+def test_common_words_are_spread_over_the_shuffled_join(spark):
+    # "flow" is a third of all counts, and the dictionary is too large to broadcast.
+    rows = [(f"d{i}", token, 1) for i in range(1000) for token in ("flow", f"word{2 * i}", f"word{2 * i + 1}")]
+    lowered = materialize_by(spark.createDataFrame(rows, "file_name string, token string, n long"), "file_name")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = stem_counts(lowered)
+        tree = _tree(found)
+        assert found.filter("term = 'flow'").count() == 1000 and found.count() == 3000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in tree and "BroadcastHashJoin" in tree, tree
+    keys = join_keys(lowered, spark.createDataFrame([("flow", "flow")], "token string, term string"), "file_name")
+    assert keys.filter("key = 'flow'").isEmpty() and keys.groupBy("key").count().agg(F.max("count")).first()[0] == 1
+
+
 def test_per_file_steps_read_stages_without_exchange(spark, folder):
     index = jobs.file_index(spark, folder)
     assert "Exchange" not in _tree(index.lengths)
