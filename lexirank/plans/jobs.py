@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lexirank.operators import approx, indexes, quality, search, similarity, weighting
+from lexirank.operators import approx, indexes, quality, search, similarity, topics, weighting
 from lexirank.operators.analysis import document_tokens, term_counts as count_terms, term_occurrences
 from lexirank.operators.sections import extract_sections as section_lines
 from lexirank.operators.stemming import stem_text_rewrite as rewrite_stemmed, stem_vocabulary as vocabulary
@@ -517,6 +517,14 @@ def similar_files_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     return similarity.similar_documents(index.postings, index.lengths, TOP_K)
 
 
+def group_files_by_topic(spark: SparkSession, tables_dir: str, k: int = 20, path: str | None = None) -> DataFrame:
+    """The topic of every current file with terms that count. Topics' sizes and heaviest terms are stored at ``path``/labels."""
+    index = file_index(spark, tables_dir)
+    found, labels = topics.group_by_topic(index.postings, index.lengths, k)
+    labels.write.parquet(f"{path or scratch_path(spark, 'topics')}/labels")
+    return found
+
+
 def search_as_of_asked_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each logged search answered against the corpus as it stood when it was asked."""
     return asof.search_as_of(tables.read_doc_files(spark, tables_dir), _requests(spark, tables_dir),
