@@ -23,7 +23,9 @@ LEAST_SCORE = 0.3
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The other documents. Dropped ids are written first, so that Spark knows their size: a small list is broadcast, and no text is shuffled."""
+    ids = stage(dropped.select("doc_id").distinct(), "dropped")
+    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
