@@ -127,32 +127,31 @@ def posting_heads(postings: DataFrame, depth: int, id_col: str = "file_name") ->
             .select("term", id_col))
 
 
-def top_k_by_signature(sig_weights: DataFrame, postings: DataFrame, lengths: DataFrame,
-                       k: int, id_col: str = "file_name") -> DataFrame:
-    """(sig, rank, id, score): the best k documents of each query signature.
-
-    Only terms with nonzero query weight and nonzero document weight can give a
-    positive score, so the join that computes scores skips every zero-weight
-    posting, in particular the long posting lists of terms found in more than
-    half of the documents (idf 0). Scores are ranked at once, and only the best
-    k are written. When a signature has fewer than k positive hits, the rest are
-    the candidates with the smallest ids; they score 0 at 9 decimals, and get 0. Those come exactly from each term's 2k smallest ids: with fewer
-    than k positive hits, the j-th smallest remaining candidate (j <= k) is
-    preceded in its own posting list by fewer than 2k ids. Only signatures
-    short of k positive hits take part in that fill, and only their terms'
-    postings are read for it.
-    """
-    sw = sig_weights.select("sig", "term", "qweight", "qnorm")
-    live = postings.filter(F.col("weight") != 0).select("term", id_col, "weight")
-    dots = (sw.filter(F.col("qweight") != 0).join(live, "term")
-            .groupBy("sig", id_col)
+def score_matches(matches: DataFrame, lengths: DataFrame, id_col: str) -> DataFrame:
+    """(sig, id, score) from matches (sig, qweight, qnorm, id, weight) of query terms and postings."""
+    dots = (matches.groupBy("sig", id_col)
             .agg(F.sum(F.col("qweight") * F.col("weight")).alias("dot"),
                  F.first("qnorm").alias("qnorm")))
-    scored = dots.join(lengths, id_col).select(
+    return dots.join(lengths, id_col).select(
         "sig", id_col, _safe_score(F.col("dot"), F.col("qnorm"), F.col("length")).alias("score"))
-    positive = materialize(rank_hits(scored.filter(F.round("score", SCORE_DECIMALS) > 0), k, id_col, "sig"))
+
+
+def positive_hits(scored: DataFrame, k: int, id_col: str) -> DataFrame:
+    """(sig, rank, id, score): the best k of each signature that have a score at all; written."""
+    return materialize(rank_hits(scored.filter(F.round("score", SCORE_DECIMALS) > 0), k, id_col, "sig"))
+
+
+def fill_hits(positive: DataFrame, sig_weights: DataFrame, postings: DataFrame, k: int, id_col: str) -> DataFrame:
+    """Positive hits, and for signatures with fewer than k the candidates that score 0.
+
+    These are the candidates with the smallest ids; they score 0 at 9 decimals,
+    and get 0. They come exactly from each term's 2k smallest ids: with fewer
+    than k positive hits, the j-th smallest remaining candidate (j <= k) is
+    preceded in its own posting list by fewer than 2k ids. Only postings of
+    short signatures' terms are read for it.
+    """
     full = positive.filter(F.col("rank") == k).select("sig")
-    short_terms = materialize(sw.select("sig", "term").join(full, "sig", "left_anti"))
+    short_terms = materialize(sig_weights.select("sig", "term").join(full, "sig", "left_anti"))
     if short_terms.isEmpty():
         return positive
     heads = posting_heads(postings.join(short_terms.select("term").distinct(), "term", "left_semi"), 2 * k, id_col)
@@ -163,6 +162,21 @@ def top_k_by_signature(sig_weights: DataFrame, postings: DataFrame, lengths: Dat
     return rank_hits(positive.drop("rank").unionByName(fill), k, id_col, "sig")
 
 
+def top_k_by_signature(sig_weights: DataFrame, postings: DataFrame, lengths: DataFrame,
+                       k: int, id_col: str = "file_name") -> DataFrame:
+    """(sig, rank, id, score): the best k documents of each query signature.
+
+    Only terms with nonzero query weight and nonzero document weight can give a
+    positive score, so the join that computes scores skips every zero-weight
+    posting, in particular the long posting lists of terms found in more than
+    half of the documents (idf 0). Scores are ranked at once, and only the best
+    k are written.
+    """
+    live = postings.filter(F.col("weight") != 0).select("term", id_col, "weight")
+    matches = sig_weights.filter(F.col("qweight") != 0).join(live, "term")
+    return fill_hits(positive_hits(score_matches(matches, lengths, id_col), k, id_col), sig_weights, postings, k, id_col)
+
+
 def explain_hits(hits: DataFrame, qterms: DataFrame, postings: DataFrame, id_col: str = "file_name",
                  qid: str = "query_id") -> DataFrame:
     """(qid, rank, id, term, weight): each hit's query terms that the document holds, with weights."""
@@ -171,16 +185,22 @@ def explain_hits(hits: DataFrame, qterms: DataFrame, postings: DataFrame, id_col
             .select(qid, "rank", id_col, "term", "weight"))
 
 
-def search(queries: DataFrame, stops: StopList | None, idf: DataFrame, postings: DataFrame,
-           lengths: DataFrame, k: int = 10, options: IndexOptions = DEFAULT,
-           id_col: str = "file_name", qid: str = "query_id", text_col: str = "text") -> DataFrame:
-    """(qid, rank, id, score): the best k documents for every query of the table.
+def analyze_queries(queries: DataFrame, stops: StopList | None, idf: DataFrame, options: IndexOptions = DEFAULT,
+                    qid: str = "query_id", text_col: str = "text") -> tuple[DataFrame, DataFrame]:
+    """Signatures (qid, sig) and their weights (sig, term, qweight, qnorm).
 
-    Query analysis, signatures and query weights are small (one row per query
-    term) and are materialized once, so the Python stem stage runs once.
+    Both are small (one row per query term) and are written once, so the Python
+    stem stage runs once.
     """
     qterms = materialize(query_terms(queries, stops, options, qid, text_col))
     sigs = materialize(query_signatures(qterms, qid))
-    sig_weights = materialize(query_weights(signature_terms(qterms, sigs, qid), idf, options, "sig"))
+    return sigs, materialize(query_weights(signature_terms(qterms, sigs, qid), idf, options, "sig"))
+
+
+def search(queries: DataFrame, stops: StopList | None, idf: DataFrame, postings: DataFrame,
+           lengths: DataFrame, k: int = 10, options: IndexOptions = DEFAULT,
+           id_col: str = "file_name", qid: str = "query_id", text_col: str = "text") -> DataFrame:
+    """(qid, rank, id, score): the best k documents for every query of the table."""
+    sigs, sig_weights = analyze_queries(queries, stops, idf, options, qid, text_col)
     hits = top_k_by_signature(sig_weights, postings, lengths, k, id_col)
     return sigs.join(hits, "sig").select(qid, "rank", id_col, "score")

@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lexirank.operators import approx, indexes, quality, search, similarity, topics, weighting
+from lexirank.operators import approx, blocks, indexes, quality, search, similarity, topics, weighting
 from lexirank.operators.analysis import document_tokens, term_counts as count_terms, term_occurrences
 from lexirank.operators.sections import extract_sections as section_lines
 from lexirank.operators.stemming import stem_text_rewrite as rewrite_stemmed, stem_vocabulary as vocabulary
@@ -306,6 +306,17 @@ def search_log_by_signature(spark: SparkSession, tables_dir: str) -> DataFrame:
     return asked.join(lists, "query_id", "left").select("signature", "asked", F.coalesce("hits", none).alias("hits"))
 
 
+def search_log_by_blocks(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """The hits of ``answer_search_log``, from the stored posting lists; blocks that can't hold one of them are skipped."""
+    path = path or index_folder(spark, tables_dir, "block-index")
+    if not storage.is_published(spark, path):
+        storage.publish_index(file_index(spark, tables_dir), path, inverted=True)
+    index = storage.open_index(spark, path)
+    sigs, weights = search.analyze_queries(_requests(spark, tables_dir), index.stops, index.idf)
+    hits = blocks.top_k_from_blocks(weights, index.inverted, index.postings, index.lengths, TOP_K)
+    return sigs.join(hits, "sig").select("query_id", "rank", "file_name", "score")
+
+
 def alert_new_hits(spark: SparkSession, tables_dir: str, as_of: str = "2026-04-01T00:00:00Z") -> DataFrame:
     """Today's hits of the search log that were not among the same search's hits at ``as_of``."""
     landed = landed_by(tables.read_doc_files(spark, tables_dir), as_of)
@@ -388,18 +399,15 @@ def corpus_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- exports and storage
 
-def export_doc_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """'file<TAB>length' lines in file-name order, also written as text files."""
-    keyed = sinks.doc_length_lines(file_index(spark, tables_dir).lengths)
-    sinks.write_lines(keyed, scratch_path(spark, "doc-lengths-export"))
-    return keyed.orderBy("key").select("line")
+def export_doc_lengths(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """'file<TAB>length' lines in file-name order, also written as text files at ``path``, a new folder."""
+    return sinks.export_lines(sinks.doc_length_lines(file_index(spark, tables_dir).lengths), path or scratch_path(spark, "doc-lengths-export"))
 
 
-def export_inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """'term<TAB>[(file, weight), ...]' lines in term order, also written as text files."""
-    keyed = sinks.index_lines(indexes.inverted_index(file_index(spark, tables_dir).postings))
-    sinks.write_lines(keyed, scratch_path(spark, "inverted-index-export"))
-    return keyed.orderBy("key").select("line")
+def export_inverted_index(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """'term<TAB>[(file, weight), ...]' lines in term order, also written as text files at ``path``, a new folder."""
+    lines = sinks.index_lines(indexes.inverted_index(file_index(spark, tables_dir).postings))
+    return sinks.export_lines(lines, path or scratch_path(spark, "inverted-index-export"))
 
 
 def publish_index(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ they opened. A version holds
                 without a shuffle,
 * ``lengths``   bucketed by document id,
 * ``current``   term counts per document, bucketed by id,
-* ``inverted``  one row per term with all its postings, if asked for,
+* ``inverted``  posting lists by term, in blocks of bounded size that searches
+                can skip, if asked for,
 * ``stops``     the stop list the documents were analyzed with.
 
 The folder's ``manifest`` gets a line once a version is complete: N, the id
@@ -27,8 +28,9 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexirank.operators import indexes, weighting
+from lexirank.operators import weighting
 from lexirank.operators.analysis import term_counts
+from lexirank.operators.blocks import posting_blocks
 from lexirank.operators.stopwords import StopList
 from lexirank.options import IndexOptions
 from lexirank.plans.index import WeightedIndex, materialize
@@ -56,6 +58,7 @@ class StoredIndex:
     idf: DataFrame
     lengths: DataFrame
     counts: DataFrame
+    inverted: DataFrame | None = None
 
 
 def publish_index(index: WeightedIndex, path: str, buckets: int | None = None, inverted: bool = False) -> StoredIndex:
@@ -71,7 +74,8 @@ def publish_index(index: WeightedIndex, path: str, buckets: int | None = None, i
     parts = {"postings": (index.postings_columns(), "term"), "idf": (index.idf, "term"), "lengths": (index.lengths, idc), "current": (index.counts, idc)}
     stored = {part: store_bucketed(df, _table_name(path, part), f"{folder}/{part}", key, buckets) for part, (df, key) in parts.items()}
     if inverted:
-        indexes.inverted_index(stored["postings"], id_col=idc).write.parquet(f"{folder}/inverted")
+        lists = posting_blocks(stored["postings"], stored["lengths"], idc)
+        stored["inverted"] = store_bucketed(lists, _table_name(path, "inverted"), f"{folder}/inverted", "term", buckets)
     index.stops.to_frame(spark).write.parquet(f"{folder}/stops")
     add_note(spark, {"version": version, "published": time.time_ns(), "n_docs": index.n_docs, "id_col": idc, "buckets": buckets,
                      "columns": {part: ", ".join(f"`{x.name}` {x.dataType.simpleString()}" for x in df.schema) for part, df in stored.items()}, "options": asdict(index.options), "trim": index.stops.trim}, f"{path}/manifest")
@@ -98,7 +102,8 @@ def open_index(spark: SparkSession, path: str) -> StoredIndex:
     stops = StopList.from_table(spark.read.schema("word string").parquet(f"{folder}/stops"), manifest["trim"])
     return StoredIndex(folder, idc, manifest["n_docs"], IndexOptions(**manifest["options"]), stops,
                        *(_open_bucketed(spark, folder, part, manifest["columns"][part], key, buckets)
-                         for part, key in (("postings", "term"), ("idf", "term"), ("lengths", idc), ("current", idc))))
+                         for part, key in (("postings", "term"), ("idf", "term"), ("lengths", idc), ("current", idc), ("inverted", "term"))
+                         if part in manifest["columns"]))
 
 
 # ---------------------------------------------------------------- resumable build

@@ -12,6 +12,8 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexirank.session import ensure_storage
+
 
 def render_double(col: Column) -> Column:
     return col.cast("string")
@@ -32,17 +34,17 @@ def index_lines(inverted: DataFrame, id_col: str = "file_name", value_col: str =
                            .alias("line"))
 
 
-def write_lines(keyed_lines: DataFrame, path: str) -> None:
-    """Writes lines as text files whose concatenation (in part order) is sorted by key.
+def export_lines(keyed_lines: DataFrame, path: str) -> DataFrame:
+    """Writes lines as text files at ``path``, a new folder, and returns them; both in order of their keys.
 
-    ``orderBy`` range-partitions by key, so the sort is distributed and part
-    files follow key order.
+    The part files follow one another in key order, as do the rows returned.
+    Lines are sorted once: ``orderBy`` deals them out by ranges of keys, and the
+    checkpoint keeps the sorted ranges for the files and for the caller.
     """
-    keyed_lines.orderBy("key").select("line").write.mode("overwrite").text(path)
-
-
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    ensure_storage(keyed_lines.sparkSession)
+    ordered = keyed_lines.orderBy("key").select("line").checkpoint()
+    ordered.write.text(path)
+    return ordered
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -1,5 +1,7 @@
 """Published, resumed and incrementally merged indexes equal a plain build."""
 
+import glob
+import re
 import tempfile
 
 import pytest
@@ -68,7 +70,7 @@ def test_build_stores_every_table(spark, folder, full):
     assert _rows(stored.idf, ["term", "idf"]) == sorted({(row[1], row[4]) for row in full})
     assert stored.n_docs == jobs.current_corpus(spark, folder).count()
     assert stored.stops.words == jobs.stop_list(spark, folder).words
-    nested = spark.read.parquet(f"{stored.path}/inverted")
+    nested = stored.inverted
     assert sorted((p.file_name, r.term, round(p.weight, 9)) for r in nested.collect() for p in r.postings) == [(r[0], r[1], r[5]) for r in full]
     counts = tempfile.mkdtemp(prefix="counts-")
     index = {r.term: [tuple(p) for p in r.postings] for r in jobs.build_count_index(spark, folder, counts).collect()}
@@ -128,15 +130,28 @@ def test_as_of_after_last_landing_is_full(spark, folder, full):
     assert _rows(jobs.index_as_of_landing_time(spark, folder, "2027-01-01 00:00:00"), COLS) == full
 
 
-def test_exports(spark, folder):
-    lines = [r.line for r in jobs.export_doc_lengths(spark, folder).collect()]
-    names = [l.split("\t")[0] for l in lines]
-    assert names == sorted(names)
-    lengths = {r.file_name: r.length for r in jobs.doc_lengths(spark, folder).collect()}
-    assert {n: float(v) for n, v in (l.split("\t") for l in lines)} == lengths
-    index_lines = [r.line for r in jobs.export_inverted_index(spark, folder).collect()]
-    assert [l.split("\t")[0] for l in index_lines] == sorted(l.split("\t")[0] for l in index_lines)
-    assert all(l.split("\t")[1].startswith("[(") and l.endswith(")]") for l in index_lines)
+def _exported(path):
+    """The lines of all part files, one after another in the order of their names."""
+    return [line for part in sorted(glob.glob(f"{path}/part-*")) for line in open(part, encoding="utf-8").read().splitlines()]
+
+
+def test_exports_hold_all_values_in_order(spark, folder, full):
+    path = tempfile.mkdtemp(prefix="exports-")
+    lines = [r.line for r in jobs.export_doc_lengths(spark, folder, f"{path}/lengths").collect()]
+    lengths = sorted((r.file_name, r.length) for r in jobs.doc_lengths(spark, folder).collect())
+    assert [(name, float(value)) for name, value in (line.split("\t") for line in lines)] == lengths
+    assert _exported(f"{path}/lengths") == lines
+
+    lines = [r.line for r in jobs.export_inverted_index(spark, folder, f"{path}/index").collect()]
+    assert _exported(f"{path}/index") == lines
+    postings = {}
+    for name, term, *_, weight in full:
+        postings.setdefault(term, []).append((name, weight))
+    found = [line.split("\t") for line in lines]
+    assert [term for term, _ in found] == sorted(postings)
+    for term, listed in found:
+        assert [(name, round(float(weight), 9)) for name, weight in re.findall(r"\(([^,]+), ([^)]+)\)", listed)] == postings[term]
+        assert listed[0] == "[" and listed[-1] == "]"
 
 
 def test_java_rendering(spark):
