@@ -15,6 +15,7 @@ import json
 import uuid
 import zlib
 from bisect import bisect_left
+from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyarrow import fs
@@ -36,12 +37,12 @@ def url_key(url: Column) -> Column:
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), ","), F.lit(")"), F.regexp_replace(url, r"^[A-Za-z]+://[^/?#]*", ""))
 
 
-def _record(page: dict) -> bytes:
+def _record(page: dict, date: str) -> bytes:
     """A compressed response, or a revisit that has only the response's headers."""
     payload = (page["html"] or "").encode()
     revisit = page["refers_to"] is not None
     block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode() + (b"" if revisit else payload)
-    head = {"WARC-Type": "revisit" if revisit else "response", "WARC-Record-ID": f"<urn:page:{page['page_id']}>",
+    head = {"WARC-Type": "revisit" if revisit else "response", "WARC-Record-ID": f"<urn:page:{page['page_id']}>", "WARC-Date": date,
             "WARC-Target-URI": " ".join((page["url"] or "").split()), "WARC-Payload-Digest": f"sha256:{page['digest']}", "Content-Type": "application/http;msgtype=response"}
     if revisit:
         head |= {"WARC-Refers-To": f"<urn:page:{page['refers_to']}>", "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"}
@@ -71,8 +72,10 @@ def write_archives(pages: DataFrame, folder: str | None = None, block_records: i
     Of equal payloads of at least 100 bytes, the smallest page_id is the
     response and the others revisit it. Null counts as empty. Only files that
     the directory names count, so a repeated task does no harm. ``folder`` is
-    an address that all machines reach; by default it is a new shared one.
+    an address that all machines reach; by default it is a new shared one. All
+    records are dated with the time of this call.
     """
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     folder = folder or scratch_path(pages.sparkSession, "archives")
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
     read = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), html.alias("html"), F.sha2(html, 256).alias("digest"), url_key(F.col("url")).alias("key"))
@@ -95,7 +98,7 @@ def write_archives(pages: DataFrame, folder: str | None = None, block_records: i
 
             for batch in batches:
                 for page in (x for some in range(0, len(batch), 64) for x in batch.slice(some, 64).to_pylist()):
-                    record = _record(page)
+                    record = _record(page, date)
                     archive.write(record)
                     entries.append((page["key"], page["page_id"], at - start, len(record)))
                     at += len(record)
@@ -113,8 +116,12 @@ def _schema(text: str) -> pa.Schema:
     return pa.schema([(name, kinds[kind]) for name, kind in (x.split() for x in text.split(", "))])
 
 
-def read_archives(directory: DataFrame, keys: list[str] | None = None, payloads: bool = True) -> DataFrame:
-    """The records of all blocks, or those with one of the ``keys`` (see ``url_key``)."""
+def read_archives(directory: DataFrame, keys: list[str] | None = None, payloads: bool = True, task_bytes: int = 1 << 24) -> DataFrame:
+    """The records of all blocks, or those with one of the ``keys`` (see ``url_key``).
+
+    Blocks are dealt to one task for about every ``task_bytes`` of archives: the
+    directory itself is so small that Spark would read them all in one.
+    """
     wanted = sorted(set(keys)) if keys is not None else None
     if wanted is not None:
         some = F.array(*map(F.lit, wanted)).cast("array<string>")
@@ -142,4 +149,5 @@ def read_archives(directory: DataFrame, keys: list[str] | None = None, payloads:
                     rows.append(row if payloads else row | {"payload": None})
             yield pa.RecordBatch.from_pylist(rows, schema=_schema(_RECORDS))
 
-    return directory.repartition("archive", "archive_start").mapInArrow(run, _RECORDS)
+    tasks = 1 + (directory.agg(F.sum("archive_bytes")).first()[0] or 0) // task_bytes
+    return directory.repartition(tasks, "archive", "archive_start").mapInArrow(run, _RECORDS)

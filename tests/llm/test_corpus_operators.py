@@ -1,5 +1,6 @@
 """Each operation against a direct statement of its rules, on small made-up texts with odd rows."""
 
+import gzip
 import hashlib
 import math
 import os
@@ -184,6 +185,10 @@ def test_archives(spark):
         assert (row.payload_bytes, row.payload_digest) == (len(data), hashlib.sha256(data).hexdigest())
         assert (row.record_type, row.refers_to) == (("revisit", 1) if number == 2 else ("response", None))
     assert {row.page_id for row in read_archives(pages, ["com,example,b)/x?y=1"]).collect()} == {1, 5}
+    assert read_archives(pages).rdd.getNumPartitions() == 1 < read_archives(pages, task_bytes=200).rdd.getNumPartitions()
+    archive = pages.first().archive
+    dates = re.findall(r"WARC-Date: (\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ)\r\n", gzip.open(archive, "rt", errors="replace", newline="").read())
+    assert len(dates) == pages.filter(F.col("archive") == archive).agg(F.sum("records")).first()[0] and len(set(dates)) == 1
     assert read_archives(write_archives(spark.createDataFrame([], "page_id long, url string, html string"))).count() == 0
 
 
