@@ -8,6 +8,7 @@ fill the rest best, and the same choice is repeated while its lengths last.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
 from collections.abc import Iterator
@@ -103,6 +104,16 @@ def _encode_words(encoder, ends: np.ndarray, texts: list[str]) -> tuple[np.ndarr
     return pool, sizes
 
 
+def _hash_as_written(hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, opens: np.ndarray) -> None:
+    """Gives each spelling of a word with one of the bytes in ``opens`` a hash of its own.
+
+    Other words share theirs with those that differ in case alone, as the
+    tokenizer gives them equal ids. Its added tokens hold only as written.
+    """
+    for word in np.unique(np.searchsorted(starts, np.flatnonzero(opens[data]), "right") - 1):
+        hashes[word] = int.from_bytes(hashlib.blake2b(data[starts[word]:ends[word]], digest_size=8).digest(), "little")
+
+
 def _encode(tokenizer: str, end_id: int, capacity: int, keep_ids: bool):
     """Tokenizes texts and cuts each into full windows and a rest, numbered by length within the task."""
     def run(batches: Iterator[pa.RecordBatch]):
@@ -112,11 +123,14 @@ def _encode(tokenizer: str, end_id: int, capacity: int, keep_ids: bool):
         encoder, part, seen = Tokenizer.from_str(tokenizer), TaskContext.get().partitionId(), {}
         ends_token = np.zeros(encoder.get_vocab_size(), bool)
         ends_token[[i for token, i in encoder.get_vocab().items() if token.endswith("</w>")]] = True
-        ends_word = words.separators(spaces_only=True)
+        ends_word, opens = words.separators(spaces_only=True), np.zeros(256, bool)
+        opens[[token.content.encode()[0] for token in encoder.get_added_tokens_decoder().values() if token.content]] = True
         for batch in batches:
             for first, last, data, offsets in words.slices(batch.column(1), 1 << 23, 1 << 16):
                 starts, ends, firsts = words.spans(data, offsets, ends_word)
-                _, where, word = np.unique(words.hash_spans(data, starts, ends), return_index=True, return_inverse=True)
+                hashes = words.hash_spans(data, starts, ends)
+                _hash_as_written(hashes, data, starts, ends, opens)
+                _, where, word = np.unique(hashes, return_index=True, return_inverse=True)
                 texts = [data[start:end].tobytes().decode() for start, end in zip(starts[where], ends[where])]
                 pool, sizes = _encode_words(encoder, ends_token, texts)
                 pool, sizes = np.append(pool, np.uint32(end_id)), np.append(sizes, 1)

@@ -102,6 +102,15 @@ def test_packing_is_an_exact_round_trip(docs, none, texts, tokenizer_path):
     assert pack(none, tokenizer_path).count() == 0
 
 
+def test_packing_tells_added_tokens_from_other_spellings(spark, tokenizer_path):
+    from tokenizers import Tokenizer
+    texts = ["<|endoftext|> River river <|ENDOFTEXT|> a<|EndOfText|>b a<|endoftext|>b < <", "<|ENDOFTEXT|> <|endoftext|>"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = {x.doc_id: np.frombuffer(x.ids, "<u4").tolist() for x in pack(docs, tokenizer_path, capacity=4096, slack=4096, keep_ids=True).collect()}
+    encoder = Tokenizer.from_file(tokenizer_path)
+    assert found == {i: encoder.encode(text, add_special_tokens=False).ids + [2] for i, text in enumerate(texts)}
+
+
 def test_best_fill_finds_the_fullest_sum():
     assert best_fill({9: 1, 7: 3, 5: 2}, 17) == {7: 1, 5: 2}
     assert best_fill({9: 1}, 5) == {}
