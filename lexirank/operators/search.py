@@ -89,7 +89,7 @@ def candidate_docs(lookup: DataFrame, id_col: str = "file_name", qid: str = "que
                  .alias("matches")))
 
 
-def _safe_score(dot, qnorm, length):
+def safe_score(dot, qnorm, length):
     denom = qnorm * length
     return F.when(denom > 0, F.least(dot / denom, F.lit(1.0))).otherwise(F.lit(0.0))
 
@@ -102,7 +102,7 @@ def cosine_scores(lookup: DataFrame, qweights: DataFrame, lengths: DataFrame,
             .agg(F.sum(F.col("qweight") * F.col("weight")).alias("dot"),
                  F.first("qnorm").alias("qnorm")))
     return (dots.join(lengths, id_col)
-            .select(qid, id_col, _safe_score(F.col("dot"), F.col("qnorm"), F.col("length")).alias("score")))
+            .select(qid, id_col, safe_score(F.col("dot"), F.col("qnorm"), F.col("length")).alias("score")))
 
 
 def rank_hits(scores: DataFrame, k: int, id_col: str, qid: str) -> DataFrame:
@@ -133,7 +133,7 @@ def score_matches(matches: DataFrame, lengths: DataFrame, id_col: str) -> DataFr
             .agg(F.sum(F.col("qweight") * F.col("weight")).alias("dot"),
                  F.first("qnorm").alias("qnorm")))
     return dots.join(lengths, id_col).select(
-        "sig", id_col, _safe_score(F.col("dot"), F.col("qnorm"), F.col("length")).alias("score"))
+        "sig", id_col, safe_score(F.col("dot"), F.col("qnorm"), F.col("length")).alias("score"))
 
 
 def positive_hits(scored: DataFrame, k: int, id_col: str) -> DataFrame:
