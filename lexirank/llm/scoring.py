@@ -1,10 +1,14 @@
 """Scores texts with a language model held as a weighted backoff automaton.
 
-Each frequent word is a symbol of its own; other words share symbols by how
-often they occur, and a word's share of its symbol completes its probability.
-States are the contexts that symbols leave behind. A state has an arc for each
-symbol seen after it, and a failure arc, with a weight, to the state without
-context. One pass over a text carries the state and adds up log-probabilities.
+A state is the run of words just read, as far as the learned texts have it.
+It has an arc for each word that they have after that run, and a failure arc,
+with a weight, to the state of a run shorter by its first word. Below all runs,
+each word has a probability of its own. Reading a text from left to right adds
+up the log-probabilities of the arcs taken.
+
+Runs of up to ``order`` words (n-grams) are counted over all learned texts, in
+a table spread over many tasks by hashes. Each block of texts is joined with
+the counts of its own runs, which are all the arcs that it can take.
 """
 
 from __future__ import annotations
@@ -18,153 +22,145 @@ from pyspark.sql import functions as F
 from lexirank.llm import words
 from lexirank.llm.storage import stage
 
-END = np.int64(1)
-FREQUENT, CLASSES = 1000, 64
-SYMBOLS = 1 + FREQUENT + CLASSES
+END = np.uint64(1)
+PART_BYTES = 8 << 20
 _ENDS_WORD = words.separators(spaces_only=True)
+_TEXTS = "id long, text string, held_out boolean, block long"
+_RUNS = "size int, part long, runs binary, counts binary"
 
 
 def _tokens(column: pa.Array):
-    """Yields (first row, hashes with an end after each row's words, first token of each row and number of all)."""
-    for first, _, data, offsets in words.slices(column, 1 << 22, 1 << 16):
+    """Yields hashes of some rows' words, with an end after each row's, and where each row begins in them."""
+    for _, _, data, offsets in words.slices(column, 1 << 21, 1 << 16):
         hashes, firsts = words.word_hashes(data, offsets, _ENDS_WORD)
-        yield first, np.insert(hashes.view(np.int64), firsts[1:], END), firsts + np.arange(len(firsts))
+        yield np.insert(hashes, firsts[1:], END), firsts + np.arange(len(firsts))
 
 
-def _blocks(block_bytes: int):
-    """Gives runs of rows that are read together a common block number."""
-    def run(batches):
-        block, filled = TaskContext.get().partitionId() << 32, 0
-        for batch in batches:
-            _, offsets = words.utf8(batch.column(1))
-            upto = filled + offsets[1:] - offsets[0]
-            filled = int(upto[-1]) if len(upto) else filled
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(block + upto // block_bytes)], ["id", "text", "held_out", "block"])
-
-    return run
+def _runs(tokens: np.ndarray, firsts: np.ndarray, order: int):
+    """For each size up to ``order``: where a run of that size ends, and its hash.
 
+    A text's first word follows an end. No run reaches back beyond that end.
+    """
+    place = np.arange(len(tokens)) - np.repeat(firsts[:-1], np.diff(firsts))
+    run = tokens
+    yield np.arange(len(tokens)), run
+    for size in range(2, order + 1):
+        before = np.roll(run, 1)
+        if size == 2:
+            before[:1] = END
+        run = words.mix(words.mix(before + np.uint64(size)) * np.uint64(3) + tokens)
+        at = np.flatnonzero(place >= size - 2)
+        yield at, run[at]
+
+
+def _blocks(order: int, part_bits: int, block_bytes: int):
+    """Gives rows that are read together a block number, and adds rows with each block's distinct runs and their counts.
+
+    The runs of a block are sorted, and cut into parts by their first bits.
+    """
+    def counted(block, found):
+        tokens = np.concatenate([x for x, _, _ in found])
+        ends = np.cumsum([0, *(len(x) for x, _, _ in found)])
+        firsts = np.concatenate([*(first[:-1] + at for (_, first, _), at in zip(found, ends)), ends[-1:]])
+        learn = np.repeat(np.concatenate([x for _, _, x in found]), np.diff(firsts))
+        rows = []
+        for size, (at, runs) in enumerate(_runs(tokens, firsts, order), 1):
+            distinct, where = np.unique(runs, return_inverse=True)
+            counts = np.bincount(where, learn[at], len(distinct)).astype(np.uint32)
+            parts, begins = np.unique(distinct >> np.uint64(64 - part_bits), return_index=True)
+            rows += [(size, int(part), distinct[a:b].tobytes(), counts[a:b].tobytes()) for part, a, b in zip(parts, begins, [*begins[1:], len(distinct)])]
+        columns = [pa.array(x, kind) for x, kind in zip(zip(*rows), (pa.int32(), pa.int64(), pa.binary(), pa.binary()))]
+        none = [pa.nulls(len(rows), kind) for kind in (pa.int64(), pa.string(), pa.bool_())]
+        return pa.RecordBatch.from_arrays([*none, pa.array(np.full(len(rows), block)), *columns], names)
+
+    names = ["id", "text", "held_out", "block", "size", "part", "runs", "counts"]
 
-def _vocabulary(batches):
-    """The distinct words of each block, with how often its learnable texts have them."""
-    for batch in batches:
-        blocks, learn = batch.column("block").to_numpy(), ~batch.column("held_out").to_numpy(zero_copy_only=False)
-        for block in np.unique(blocks):
-            rows = np.flatnonzero(blocks == block)
-            some = batch.slice(rows[0], len(rows))
-            found = [(tokens, np.repeat(learn[rows[0] + first:rows[0] + first + len(firsts) - 1], np.diff(firsts))) for first, tokens, firsts in _tokens(some.column("text"))]
-            known, where = np.unique(np.concatenate([x for x, _ in found]), return_inverse=True)
-            counts = np.bincount(where, np.concatenate([x for _, x in found]), len(known)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(known), block)), pa.array(known), pa.array(counts)], ["block", "word", "count"])
-
-
-def _spell(total: int, distinct: int, once: int, twice: int, frequent: dict[int, int], masses: np.ndarray):
-    """Turns a block's texts into symbols, and adds up what doesn't depend on context."""
-    unseen = (once + 0.5) / (once + 2 * twice + 1)
-    names, numbers = np.array(sorted(frequent), np.int64), np.array([frequent[x] for x in sorted(frequent)], np.int64)
-
-    def run(texts: pa.Table, vocabulary: pa.Table) -> pa.Table:
-        known = np.argsort(vocabulary.column("word").to_numpy())
-        counts = vocabulary.column("total").to_numpy()[known]
-        known = vocabulary.column("word").to_numpy()[known]
-        group = np.frexp(np.maximum(counts, 1))[1] - 1
-        symbol = 1 + FREQUENT + group
-        share = np.log10(np.where(counts == 0, unseen, np.where(counts == 1, (1 - unseen) / max(once, 1), counts / np.maximum(masses[group], 1))))
-        at = np.flatnonzero(np.isin(known, names))
-        symbol[at], share[at] = numbers[np.searchsorted(names, known[at])], 0
-        base = np.log10((counts + 0.5) / (total + 0.5 * (distinct + 1)))
-        column, out = texts.column("text").combine_chunks(), []
-        for _, tokens, firsts in _tokens(column):
-            word = np.searchsorted(known, tokens)
-            sums = [np.add.reduceat(x[word], firsts[:-1]) for x in (base, share, (counts > 0).astype(np.int64))]
-            spelled = symbol[word].astype(np.uint16)
-            out.append((np.diff(firsts), *sums, [spelled[a:b].tobytes() for a, b in zip(firsts, firsts[1:])]))
-        columns = [pa.array([y for x in out for y in x[i]], kind) for i, kind in enumerate((pa.int64(), pa.float64(), pa.float64(), pa.int64(), pa.binary()))]
-        return pa.table([texts.column("id"), texts.column("held_out"), *columns], ["id", "held_out", "n_tokens", "base_score", "share", "n_known", "symbols"])
+    def run(batches):
+        block, filled, found = TaskContext.get().partitionId() << 32, 0, []
+        for batch in batches:
+            first, learn = 0, ~batch.column(2).to_numpy(zero_copy_only=False)
+            for tokens, firsts in _tokens(batch.column(1)):
+                some = batch.slice(first, len(firsts) - 1)
+                none = [pa.nulls(len(some), kind) for kind in (pa.int32(), pa.int64(), pa.binary(), pa.binary())]
+                yield pa.RecordBatch.from_arrays([*some.columns, pa.array(np.full(len(some), block)), *none], names)
+                found.append((tokens, firsts, learn[first:first + len(some)]))
+                first += len(some)
+                _, offsets = words.utf8(some.column(1))
+                filled += int(offsets[-1] - offsets[0]) + len(some)
+                if filled >= block_bytes:
+                    yield counted(block, found)
+                    block, filled, found = block + 1, 0, []
+        if found:
+            yield counted(block, found)
 
     return run
 
 
-def _contexts(symbols: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-    """The symbol before each symbol; texts begin after an end."""
-    before = np.concatenate([[0], symbols[:-1]]).astype(np.int64)
-    before[firsts[:-1]] = 0
-    return before
+def _add_up(table: pa.Table) -> pa.Table:
+    """For one part of the runs of one size: how often all learned texts have each run, for each block that asked."""
+    runs = [np.frombuffer(x, np.uint64) for x in table.column("runs").to_pylist()]
+    counts = np.concatenate([np.frombuffer(x, np.uint32) for x in table.column("counts").to_pylist()])
+    known, where = np.unique(np.concatenate(runs), return_inverse=True)
+    totals = np.bincount(where, counts, len(known)).astype(np.int64)
+    answers = np.split(totals[where], np.cumsum([len(x) for x in runs])[:-1])
+    once = np.arange(len(runs)) == 0
+    return pa.table([table.column("block"), table.column("size"), table.column("part"), pa.array([x.tobytes() for x in answers], pa.binary()),
+                     pa.array(once * totals.sum()), pa.array(once * np.count_nonzero(totals))], ["block", "size", "part", "totals", "tokens", "kinds"])
 
 
-def _read(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    texts = column.to_pylist()
-    return np.frombuffer(b"".join(texts), np.uint16).astype(np.int64), np.cumsum([0, *(len(x) // 2 for x in texts)])
+def _traverse(order: int, total: int, distinct: int, prior: float):
+    """Scores the texts of a block with the counts of its runs.
 
-
-def _pairs(batches):
-    counts = np.zeros(SYMBOLS ** 2, np.int64)
-    for batch in batches:
-        for at in range(0, len(batch), 2000):
-            symbols, firsts = _read(batch.column(0).slice(at, 2000))
-            counts += np.bincount(_contexts(symbols, firsts) * SYMBOLS + symbols, minlength=SYMBOLS ** 2)
-    seen = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["pair", "count"])
-
-
-def automaton(pairs: np.ndarray, discount: float = 0.75) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """From counts[context, symbol]: log10 of arcs (nan: none), of failure weights, and of symbols without context.
-
-    Absolute discounting: what is taken from the arcs of a state goes to its
-    failure arc, so that each state's probabilities add up to 1.
+    A state depends on the last words alone, so the steps of all texts are taken
+    at once. With c the count of a word after a state's run, n that of the run
+    and p the word's probability after the shorter run, the arc has
+    (c + prior * p) / (n + prior), and the failure arc prior / (n + prior).
     """
-    alone = pairs.sum(axis=0) + 0.5 * (np.arange(len(pairs)) == 1 + FREQUENT)
-    alone = alone / alone.sum()
-    total, kinds = pairs.sum(axis=1), (pairs > 0).sum(axis=1)
-    failure = np.where(total > 0, discount * kinds / np.maximum(total, 1), 1.0)
-    arcs = np.where(pairs > 0, (pairs - discount) / np.maximum(total, 1)[:, None] + failure[:, None] * alone, np.nan)
-    with np.errstate(divide="ignore"):
-        return np.log10(arcs), np.log10(failure), np.log10(alone)
+    def run(texts: pa.Table, counted: pa.Table) -> pa.Table:
+        found = list(_tokens(texts.column("text").combine_chunks()))
+        ends = np.cumsum([0, *(len(x) for x, _ in found)])
+        tokens = np.concatenate([x for x, _ in found])
+        firsts = np.concatenate([*(first[:-1] + at for (_, first), at in zip(found, ends)), ends[-1:]])
+        answers = {(size, part): x for size, part, x in zip(*(counted.column(x).to_pylist() for x in ("size", "part", "totals")))}
+        sums, before = [], None
+        for size, (at, runs) in enumerate(_runs(tokens, firsts, order), 1):
+            totals = np.frombuffer(b"".join(answers[key] for key in sorted(answers) if key[0] == size), np.int64)
+            counts = np.zeros(len(tokens), np.int64)
+            counts[at] = totals[np.unique(runs, return_inverse=True)[1]]
+            if size == 1:
+                chance = (counts + 0.5) / (total + 0.5 * (distinct + 1))
+                sums = [np.add.reduceat(x, firsts[:-1]) for x in ((counts > 0).astype(np.int64), np.log10(chance))]
+            else:
+                chance[at] = ((counts + prior * chance) / (np.roll(before, 1) + prior))[at]
+            before = counts
+        return pa.table([texts.column("id"), texts.column("held_out"), pa.array(np.diff(firsts)), pa.array(sums[0]), pa.array(np.full(len(texts), total)),
+                         pa.array(sums[1]), pa.array(np.add.reduceat(np.log10(chance), firsts[:-1]))],
+                        ["id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    return run
 
 
-def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = 16 << 20) -> DataFrame:
+def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "text", order: int = 3, prior: float = 20.0, block_bytes: int = 8 << 20) -> DataFrame:
     """One row per document: id, held_out, n_tokens, n_known, train_tokens, base_score and score.
 
     The model learns from all documents for which the condition ``held_out``
-    is false. Tokens are runs of anything but white space, in lower case, and
+    is not true. Tokens are runs of anything but white space, in lower case, and
     one end; a null text has only the end. ``base_score`` is the log10
     probability by single words with 0.5 added to each count, ``score`` that of
-    the automaton. Word counts stay distributed: each block of texts is joined
-    with the counts of its own words only. Words are told apart by 64-bit hashes.
+    the automaton, whose states are runs of up to ``order`` - 1 words. ``prior``
+    is how many occurrences of a run the shorter run's probabilities weigh as
+    much as. If nothing is learned, all words are one unknown word, with
+    probability 1. Runs are told apart by 64-bit hashes.
     """
     plain = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    texts = stage(plain.mapInArrow(_blocks(block_bytes), "id long, text string, held_out boolean, block long"), "blocks")
-    local = stage(texts.mapInArrow(_vocabulary, "block long, word long, count long"), "vocabularies")
-    counts = stage(local.groupBy("word").agg(F.sum("count").alias("total")), "counts")
-    seen = counts.filter("total > 0")
-    total, distinct, once, twice = (x or 0 for x in seen.agg(F.sum("total"), F.count("*"), F.count_if(F.col("total") == 1), F.count_if(F.col("total") == 2)).first())
-    often = seen.filter((F.col("total") * FREQUENT >= total) & (F.col("word") != int(END)))
-    frequent = {row.word: number for number, row in enumerate(often.orderBy("word").collect(), 1)} | {int(END): 0}
-    masses = np.zeros(CLASSES)
-    group = F.floor(F.log2("total") + 1e-12).cast("int")
-    for row in seen.join(F.broadcast(often), "word", "left_anti").filter(F.col("word") != int(END)).groupBy(group.alias("group")).agg(F.sum("total").alias("mass")).collect():
-        masses[row.group] = row.mass
-
-    looked_up = local.select("block", "word").join(counts, "word")
-    spelled = stage(texts.groupBy("block").cogroup(looked_up.groupBy("block")).applyInArrow(
-        _spell(total, distinct, once, twice, frequent, masses),
-        "id long, held_out boolean, n_tokens long, base_score double, share double, n_known long, symbols binary"), "symbols")
-    found = spelled.filter("not held_out").select("symbols").mapInArrow(_pairs, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("count")).toArrow()
-    pairs = np.zeros(SYMBOLS ** 2)
-    pairs[found.column("pair").to_numpy()] = found.column("count").to_numpy()
-    model = docs.sparkSession.sparkContext.broadcast(automaton(pairs.reshape(SYMBOLS, SYMBOLS)))
-
-    def traverse(batches):
-        arcs, failure, alone = model.value
-        for batch in batches:
-            for at in range(0, len(batch), 2000):
-                some = batch.slice(at, 2000)
-                symbols, firsts = _read(some.column("symbols"))
-                states = _contexts(symbols, firsts)
-                steps = arcs[states, symbols]
-                failed = np.isnan(steps)
-                steps[failed] = failure[states[failed]] + alone[symbols[failed]]
-                score = np.add.reduceat(steps, firsts[:-1]) + some.column("share").to_numpy()
-                yield pa.RecordBatch.from_arrays([*(some.column(x) for x in ("id", "held_out", "n_tokens", "n_known")), pa.array(np.full(len(some), total)), some.column("base_score"), pa.array(score)],
-                                                 [id_col, "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-
-    return spelled.mapInArrow(traverse, f"`{id_col}` long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    size = plain.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    part_bits = max(1, int(size // PART_BYTES).bit_length())
+    both = stage(plain.mapInArrow(_blocks(order, part_bits, block_bytes), f"{_TEXTS}, {_RUNS}"), "blocks")
+    counted = stage(both.filter("size is not null").select("block", "size", "part", "runs", "counts").groupBy("size", "part")
+                    .applyInArrow(_add_up, "block long, size int, part long, totals binary, tokens long, kinds long"), "counts")
+    total, distinct = (x or 0 for x in counted.filter("size = 1").agg(F.sum("tokens"), F.sum("kinds")).first())
+    texts = both.filter("size is null").select("id", "text", "held_out", "block")
+    scored = texts.groupBy("block").cogroup(counted.select("block", "size", "part", "totals").groupBy("block")).applyInArrow(
+        _traverse(order, total, distinct, prior),
+        "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    return scored.withColumnRenamed("id", id_col)

@@ -19,7 +19,7 @@ from lexirank.llm.language import identify_languages
 from lexirank.llm.line_dedup import remove_repeated_passages
 from lexirank.llm.near_dedup import dart_signatures, near_duplicates
 from lexirank.llm.packing import best_fill, pack
-from lexirank.llm.scoring import automaton, score_texts
+from lexirank.llm.scoring import score_texts
 from lexirank.llm.secret_scan import candidates, find_secrets
 from lexirank.llm.sharding import shard_by_bytes
 from lexirank.llm.warc import read_archives, write_archives
@@ -128,26 +128,37 @@ def test_shards(docs, none, texts):
     assert shard_by_bytes(none, 4).count() == 0
 
 
-def test_scores(docs, none, texts):
+def _model(learned, order, prior):
+    """The probability of a word after the words before it, straight from counts of all runs."""
+    runs = Counter(tuple(text[max(at - size + 1, 0):at + 1]) for text in learned for size in range(1, order + 1) for at in range(len(text)) if at - size + 1 >= 0)
+    words = Counter(x for text in learned for x in text[1:])
+
+    def chance(before, word):
+        if not before:
+            return (words[word] + 0.5) / (words.total() + 0.5 * (len(words) + 1))
+        after = sum(runs[(*before, x)] for x in words)
+        return (runs[(*before, word)] + prior * chance(before[1:], word)) / (after + prior)
+
+    return words, chance
+
+
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_scores(docs, none, texts, order):
     held = F.col("doc_id") % 3 == 1
-    tokens = {i: re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda x: x.group().lower(), text or "")) + ["\n"] for i, text in texts.items()}
-    known = [x for i, found in tokens.items() if i % 3 != 1 for x in found]
-    counts = Counter(known)
-    for row in score_texts(docs, held).collect():
+    tokens = {i: ["\n", *re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda x: x.group().lower(), text or "")), "\n"] for i, text in texts.items()}
+    words, chance = _model([x for i, x in tokens.items() if i % 3 != 1], order, 2.0)
+    for row in score_texts(docs, held, order=order, prior=2.0, block_bytes=300).collect():
         own = tokens[row.doc_id]
-        base = sum(math.log10((counts[x] + 0.5) / (len(known) + 0.5 * (len(counts) + 1))) for x in own)
-        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own), sum(x in counts for x in own), len(known))
-        assert row.base_score == pytest.approx(base) and -math.inf < row.score < 0
-    assert score_texts(none, held).count() == 0
-
-
-def test_automaton_probabilities_add_up():
-    pairs = np.zeros((1065, 1065))
-    pairs[0, 3], pairs[3, 0], pairs[3, 3] = 5, 3, 2
-    arcs, failure, alone = automaton(pairs)
-    for state in (0, 3, 9):
-        steps = np.where(np.isnan(arcs[state]), failure[state] + alone, arcs[state])
-        assert (10 ** steps).sum() == pytest.approx(1)
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own) - 1, sum(x in words for x in own[1:]), words.total())
+        assert row.base_score == pytest.approx(sum(math.log10(chance([], x)) for x in own[1:]))
+        if len(own) < 300:
+            want = sum(math.log10(chance(own[max(at - order + 1, 0):at], own[at])) for at in range(1, len(own)))
+            assert row.score == pytest.approx(want)
+    assert score_texts(none, held, order=order).count() == 0
+
+
+def test_scores_without_learned_texts(docs):
+    assert all(row.score == row.base_score == 0 and row.n_known == 0 for row in score_texts(docs, F.lit(True)).collect())
 
 
 def test_repeated_passages(spark, none):
