@@ -140,7 +140,7 @@ def _traverse(order: int, total: int, distinct: int, prior: float):
     return run
 
 
-def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "text", order: int = 3, prior: float = 20.0, block_bytes: int = 8 << 20) -> DataFrame:
+def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "text", order: int = 3, prior: float = 200.0, block_bytes: int = 8 << 20) -> DataFrame:
     """One row per document: id, held_out, n_tokens, n_known, train_tokens, base_score and score.
 
     The model learns from all documents for which the condition ``held_out``
