@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lexirank.operators import approx, blocks, indexes, quality, search, similarity, topics, weighting
+from lexirank.operators import approx, blocks, excerpts, indexes, quality, search, similarity, topics, weighting
 from lexirank.operators.analysis import document_tokens, term_counts as count_terms, term_occurrences
 from lexirank.operators.sections import extract_sections as section_lines
 from lexirank.operators.stemming import stem_text_rewrite as rewrite_stemmed, stem_vocabulary as vocabulary
@@ -228,6 +228,15 @@ def explain_search_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search.explain_hits(hits, qterms, index.postings)
 
 
+def show_hit_excerpts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every hit of the search log with the line of the file that matches the search best, as a results page shows it."""
+    corpus = current_corpus(spark, tables_dir)
+    index = build_index(corpus, stop_list(spark, tables_dir))
+    requests = _requests(spark, tables_dir)
+    hits = materialize(search.search(requests, index.stops, index.idf, index.postings, index.lengths, TOP_K))
+    return excerpts.best_lines(hits, search.query_terms(requests, index.stops), section_lines(corpus), index.stops)
+
+
 def query_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search.query_terms(_requests(spark, tables_dir), stop_list(spark, tables_dir))
 

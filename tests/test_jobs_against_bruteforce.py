@@ -164,6 +164,22 @@ def test_search_as_of_asked_time(spark, world):
     assert sorted((r.query_id, r.rank, r.file_name, round(r.score, 9)) for r in got) == sorted(want)
 
 
+def test_hit_excerpts(spark, world):
+    folder, files, stops, index = world
+    requests = _read(folder, "search_requests").drop_duplicates("query_id")
+    held = {}
+    want = []
+    for qid, text in zip(requests["query_id"], requests["text"]):
+        asked = bf.query_counts(text, stops)
+        for rank, name, score in bf.top_k(bf.scores(index, asked)):
+            if name not in held:
+                held[name] = [(no, line, set(bf.analyze([line], stops))) for no, line in bf.section_lines(files[name]["body"])]
+            no, line, terms = max(held[name], key=lambda x: (len(x[2] & set(asked)), -x[0]))
+            want.append((qid, rank, name, round(score, 9), len(terms & set(asked)), no, line))
+    got = jobs.show_hit_excerpts(spark, folder).collect()
+    assert sorted((r.query_id, r.rank, r.file_name, round(r.score, 9), r.matched, r.line_no, r.line) for r in got) == sorted(want)
+
+
 def test_stem_text_rewrite(spark, world):
     import regex
     folder, files, _, _ = world
