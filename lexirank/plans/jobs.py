@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lexirank.operators import approx, blocks, excerpts, indexes, quality, search, similarity, topics, weighting
+from lexirank.operators import approx, blocks, excerpts, feedback, indexes, quality, search, similarity, topics, weighting
 from lexirank.operators.analysis import document_tokens, term_counts as count_terms, term_occurrences
 from lexirank.operators.sections import extract_sections as section_lines
 from lexirank.operators.stemming import stem_text_rewrite as rewrite_stemmed, stem_vocabulary as vocabulary
@@ -237,6 +237,13 @@ def show_hit_excerpts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return excerpts.best_lines(hits, search.query_terms(requests, index.stops), section_lines(corpus), index.stops)
 
 
+def refine_judged_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Further files for every judged search, like those that its readers found relevant."""
+    index = file_index(spark, tables_dir)
+    weights = search.query_weights(search.query_terms(_requests(spark, tables_dir), index.stops), index.idf)
+    return feedback.search_again(weights, tables.read_relevance_judgments(spark, tables_dir), index.postings, index.lengths, TOP_K)
+
+
 def query_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search.query_terms(_requests(spark, tables_dir), stop_list(spark, tables_dir))
 

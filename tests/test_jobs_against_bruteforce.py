@@ -180,6 +180,30 @@ def test_hit_excerpts(spark, world):
     assert sorted((r.query_id, r.rank, r.file_name, round(r.score, 9), r.matched, r.line_no, r.line) for r in got) == sorted(want)
 
 
+def test_refined_searches(spark, world):
+    folder, _, stops, index = world
+    texts = _read(folder, "search_requests").drop_duplicates("query_id").set_index("query_id")["text"]
+    verdicts = _read(folder, "relevance_judgments").dropna(subset=["relevant"])
+    vectors = {d: {t: w / index.lengths[d] for t, w in ws.items()} for d, ws in index.weights.items() if index.lengths[d] > 0}
+    want = []
+    for qid, judged in verdicts.groupby("query_id"):
+        liked = [d for d in set(judged[judged["relevant"].astype(bool)]["file_name"]) if d in vectors]
+        if not liked:
+            continue
+        counts = bf.query_counts(texts.get(qid), stops)
+        own = {t: c // max(counts.values()) * index.idf[t] for t, c in counts.items() if t in index.idf}
+        norm = sum(x * x for x in own.values()) ** 0.5
+        refined = Counter({t: x / norm for t, x in own.items()} if norm else {})
+        for d in liked:
+            for t, x in vectors[d].items():
+                refined[t] += 0.75 * x / len(liked)
+        norm = sum(x * x for x in refined.values()) ** 0.5
+        scores = {d: sum(x * refined[t] for t, x in v.items() if t in refined) / norm for d, v in vectors.items() if d not in set(judged["file_name"])}
+        want += [(qid, r, d, round(s, 7)) for r, d, s in bf.top_k({d: s for d, s in scores.items() if round(s, 9) > 0})]
+    got = jobs.refine_judged_searches(spark, folder).collect()
+    assert sorted((r.query_id, r.rank, r.file_name, round(r.score, 7)) for r in got) == sorted(want)
+
+
 def test_stem_text_rewrite(spark, world):
     import regex
     folder, files, _, _ = world
