@@ -60,3 +60,11 @@ def test_best_places_of_wide_rows():
     scores = draw.integers(0, 200, (20, 5000)) / 200.0
     row, column = scoring.best_places(scores, 10)
     assert column.reshape(20, 10).tolist() == np.argsort(-scores, axis=1, kind="stable")[:, :10].tolist() and (row == np.repeat(np.arange(20), 10)).all()
+
+
+def test_few_copies_are_dealt_out():
+    for document_terms, query_terms, hits in ((5_000_000, 100_000, 190_000), (50_000_000, 1_000_000, 1_700_000)):
+        parts, query_parts = scoring.part_numbers(document_terms, query_terms, hits, 12)
+        assert document_terms <= parts * scoring.DOCUMENT_TERMS and query_terms <= query_parts * scoring.QUERY_TERMS and parts * query_parts >= 24
+        assert query_parts * document_terms + parts * (query_terms + 3 * hits) < 4 * document_terms
+    assert scoring.part_numbers(0, 0, 0, 12) == (1, 1)
