@@ -2,13 +2,14 @@
 
 import os
 import tempfile
+import time
 
 from lexirank.operators import search
 from lexirank.operators.stopwords import StopList
 from lexirank.plans.index import build_index
 from lexirank.plans.jobs import index_files
 from lexirank.plans.storage import open_index
-from lexirank.sources.files import corpus_scan, stop_lines_file
+from lexirank.sources.files import corpus_scan, list_files, stop_lines_file
 
 # Made-up documents in the tagged layout.
 FILES = {
@@ -42,6 +43,16 @@ def test_encoded_names_and_files_that_are_no_data(spark):
     assert corpus_scan(spark, tempfile.mkdtemp(prefix="corpus-")).count() == 0
 
 
+def test_many_files_are_listed_at_once(spark):
+    folder = tempfile.mkdtemp(prefix="corpus-")
+    names = [f"100% é+{i}" for i in range(2000)]
+    for name in names:
+        open(os.path.join(folder, name), "w").close()
+    start = time.monotonic()
+    found = {row.path for row in list_files(spark, folder).collect()}
+    assert found == {f"file:{folder}/{name}" for name in names} and time.monotonic() - start < 20
+
+
 def test_index_of_a_folder_counts_empty_files(spark):
     path = tempfile.mkdtemp(prefix="index-")
     postings = index_files(spark, _folder(), spark.createDataFrame([("the",)], "entry string"), path)
