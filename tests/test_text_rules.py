@@ -35,6 +35,11 @@ def test_section_line_numbers(spark):
     assert [(r.line_no, r.line) for r in rows] == [(3, "b"), (4, "c")]
 
 
+def test_lines_of_a_text_are_split_once(spark):
+    lines = extract_sections(_docs(spark, [("f", "<TEXT>\nb\n</TEXT>")]))
+    assert plan_text(lines).count("split(") == 1
+
+
 def test_section_problems(spark):
     docs = _docs(spark, [("open", "<TEXT>\nx"), ("none", "<TITLE>x</TITLE>"), ("ok", "<TEXT>\nx\n</TEXT>")])
     got = {r.file_name: (r.any_kept, r.final_state) for r in section_problems(docs).collect()}
