@@ -1,5 +1,7 @@
 """Section, token and stop rules on small hand-made inputs."""
 
+import pytest
+
 from planning import plan_text, shuffle_count
 from lexirank.operators.analysis import term_counts
 from lexirank.operators.search import search
@@ -65,6 +67,12 @@ def test_tokens_split_and_joined(spark):
     assert _tokens(spark, "-- ...", "joined") == []
 
 
+@pytest.mark.parametrize("mode", ["split"])
+def test_tokens_of_sections_split_a_text_once(spark, mode):
+    lines = extract_sections(_docs(spark, [("f", "<TEXT>\nb-c\n</TEXT>")]))
+    assert plan_text(token_occurrences(tokenize(lines, "file_name", "line", mode), "file_name")).count("split(") == 1
+
+
 def test_token_occurrences(spark):
     lines = spark.createDataFrame([("f", "a a b"), ("f", "a")], "file_name string, line string")
     got = {r.token: r.occurrences for r in token_occurrences(tokenize(lines, "file_name"), "file_name").collect()}
