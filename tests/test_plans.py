@@ -7,7 +7,7 @@ from conftest import data_dir
 from lexirank.operators import weighting
 from lexirank.operators.analysis import join_keys, stem_counts, term_counts
 from lexirank.plans import jobs
-from lexirank.session import materialize_by
+from lexirank.session import materialize, materialize_by
 from planning import plan_text, shuffle_count
 
 
@@ -48,6 +48,24 @@ def test_common_words_are_spread_over_the_shuffled_join(spark):
     assert keys.filter("key = 'flow'").isEmpty() and keys.groupBy("key").count().agg(F.max("count")).first()[0] == 1
 
 
+def test_large_dictionaries_cost_one_shuffle_each_way(spark):
+    rows = [(f"d{i}", f"word{i}", 1) for i in range(1000)]
+    lowered = materialize_by(spark.createDataFrame(rows, "file_name string, token string, n long"), "file_name")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        counts = materialize_by(stem_counts(lowered), "file_name")
+        idf = materialize(weighting.idf_table(weighting.doc_frequency(counts), 1000))
+        # To the word and back to the document; the dictionary is stored by word, the IDF table is not.
+        assert shuffle_count(_tree(stem_counts(lowered))) == 2
+        postings = weighting.weigh(counts, idf)
+        assert shuffle_count(_tree(postings)) == 3
+        columns = ["file_name", "term", "cnt", "tf", "idf", "weight"]
+        expected = weighting.tfidf(weighting.tf_max_norm(counts), idf)
+        assert sorted(postings.select(columns).collect()) == sorted(expected.select(columns).collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_per_file_steps_read_stages_without_exchange(spark, folder):
     index = jobs.file_index(spark, folder)
     assert "Exchange" not in _tree(index.lengths)
